@@ -7,13 +7,16 @@ row of a key into one task, and a global ``Window.orderBy`` puts every row of
 the log there.  When one ticker carries a third of the log, that task is the
 job.
 
-The scan here is two-phase.  Rows are range-partitioned on the full order key
-into contiguous, size-balanced buckets (the range partitioner samples the key,
-so a hot ticker or a busy second is split like any other range).  Phase one
-runs the window inside each (bucket, key); phase two reduces each (bucket, key)
-to one summary row, scans that small table across buckets and joins the
-carry-in back.  Both shuffles are balanced, and the cross-bucket table has at
-most buckets × keys rows.
+The scan here is two-phase.  Rows are cut into contiguous, size-balanced
+buckets of the order key: the boundaries are approximate quantiles of the
+first order column (a small array, one value per bucket), and each row's
+bucket is a deterministic expression of its key, so every branch of the plan
+and every retried task assigns the same bucket.  A hot ticker or a busy
+second is split like any other range.  Phase one runs the window inside each
+(bucket, key); phase two reduces each (bucket, key) to one summary row, scans
+that small table across buckets and joins the carry-in back.  Both shuffles
+are balanced, and the cross-bucket table has at most buckets × keys rows.
+Rows that tie on the first order column share a bucket.
 """
 
 from __future__ import annotations
@@ -42,10 +45,45 @@ class Scan:
     inclusive: bool = True
 
 
-def with_buckets(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> DataFrame:
-    """Add ``_bucket``: contiguous ranges of the order key, numbered in order."""
+def _sort_cols(order_cols: list[str], descending: bool) -> list[Column]:
+    return [F.col(c).desc() if descending else F.col(c) for c in order_cols]
+
+
+def _numeric(df: DataFrame, col: str) -> Column:
+    """The column as a number: timestamps become microseconds."""
+    if dict(df.dtypes)[col] in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(F.col(col).cast("timestamp"))
+    return F.col(col).cast("double")
+
+
+def bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
+    """Approximate quantiles of ``col`` cutting it into ``buckets`` even ranges."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    values = df.select(_numeric(df, col).alias("_q")).approxQuantile("_q", probs, 1.0 / (4 * buckets))
+    return sorted({float(v) for v in values if v is not None})
+
+
+def _count_at_most(key: Column, bounds: list[float], lo: int, hi: int) -> Column:
+    """How many of ``bounds[lo:hi]`` are <= key, plus ``lo``, as a balanced CASE tree."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < F.lit(bounds[mid]), _count_at_most(key, bounds, lo, mid)).otherwise(
+        _count_at_most(key, bounds, mid + 1, hi)
+    )
+
+
+def with_buckets(
+    df: DataFrame, order_cols: list[str], buckets: int | None = None, descending: bool = False
+) -> DataFrame:
+    """Add ``_bucket``: contiguous ranges of the order key, numbered in scan order."""
     n = buckets or default_buckets(df.sparkSession)
-    return df.repartitionByRange(n, *[F.col(c) for c in order_cols]).withColumn(BUCKET, F.spark_partition_id())
+    bounds = bucket_bounds(df, order_cols[0], n)
+    rank = _count_at_most(_numeric(df, order_cols[0]), bounds, 0, len(bounds))
+    bucket = F.lit(len(bounds)) - rank if descending else rank
+    return df.withColumn(BUCKET, bucket.cast("int"))
 
 
 def _local(kind: str, expr: Column, window) -> Column:
@@ -60,14 +98,15 @@ def _local(kind: str, expr: Column, window) -> Column:
     raise ValueError(f"unknown scan kind {kind!r}")
 
 
-def _summary(kind: str, expr: Column, order: Column) -> Column:
+def _summary(kind: str, expr: Column, order: Column, descending: bool) -> Column:
     if kind == "sum":
         return F.sum(expr)
     if kind == "max":
         return F.max(expr)
     if kind == "min":
         return F.min(expr)
-    return F.max_by(expr, F.when(expr.isNotNull(), order))
+    pick = F.min_by if descending else F.max_by
+    return pick(expr, F.when(expr.isNotNull(), order))
 
 
 def _carry(kind: str, col: Column, window) -> Column:
@@ -96,19 +135,21 @@ def prefix_scan(
     order_cols: list[str],
     scans: list[Scan],
     buckets: int | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add one column per ``Scan``: its running value per group in order.
 
     ``order_cols`` must order rows totally within a group.  If ``df`` has no
     ``_bucket`` column yet, it is range-partitioned on ``order_cols`` first; a
     frame already bucketed on the same order (for example an exploded child of
-    a bucketed frame) keeps its buckets.  The result keeps ``_bucket``.
+    a bucketed frame) keeps its buckets.  With ``descending`` the scan runs from
+    the largest order key down.  The result keeps ``_bucket``.
     """
     if BUCKET not in df.columns:
-        df = with_buckets(df, order_cols, buckets)
+        df = with_buckets(df, order_cols, buckets, descending)
     part = [BUCKET, *group_cols]
-    order = [F.col(c) for c in order_cols]
-    order_struct = F.struct(*order)
+    order = _sort_cols(order_cols, descending)
+    order_struct = F.struct(*[F.col(c) for c in order_cols])
     inclusive = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exclusive = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -116,7 +157,7 @@ def prefix_scan(
         "*",
         *[_local(s.kind, s.expr, inclusive if s.inclusive else exclusive).alias(f"_local_{s.name}") for s in scans],
     )
-    summary = df.groupBy(*part).agg(*[_summary(s.kind, s.expr, order_struct).alias(f"_sum_{s.name}") for s in scans])
+    summary = df.groupBy(*part).agg(*[_summary(s.kind, s.expr, order_struct, descending).alias(f"_sum_{s.name}") for s in scans])
     across_spec = Window.partitionBy(*[F.col(c) for c in group_cols]) if group_cols else Window
     across = across_spec.orderBy(F.col(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(

@@ -195,7 +195,7 @@ def throttle_updates(spark: SparkSession, data_dir: str, limit_seconds: float =
 def index_publications(spark: SparkSession, data_dir: str, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS) -> DataFrame:
     valid = inputs.valid(spark, data_dir)
     constituents = _constituents(spark, data_dir)
-    releases = throttle.throttle_releases(valid, constituents, limit_seconds).drop("_rank")
+    releases = throttle.throttle_releases(valid, constituents, limit_seconds)
     levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))
     return throttle.index_publications(releases, levels, INDEX_FEED)
 
