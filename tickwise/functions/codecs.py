@@ -60,12 +60,15 @@ def encode_float64_be(value: str | Column) -> Column:
     """Double to 8 big-endian IEEE 754 bytes; null stays null, NaN is 7FF8000000000000."""
     x = _c(value).cast("double")
     a = F.abs(x)
-    guess = F.floor(F.log2(a)).cast("int")
+    finite_nonzero = ~F.isnan(x) & (a != float("inf")) & (a != 0)
+    # Only finite, non-zero magnitudes go through the arithmetic below.
+    m = F.when(finite_nonzero, a).otherwise(F.lit(1.0))
+    guess = F.floor(F.log2(m)).cast("int")
     # log2 may be off by one near powers of two; correct it exactly.
-    e1 = F.when(F.pow(F.lit(2.0), guess.cast("double")) > a, guess - 1).otherwise(guess)
-    e = F.when(F.pow(F.lit(2.0), (e1 + 1).cast("double")) <= a, e1 + 1).otherwise(e1)
-    normal_mantissa = ((a / F.pow(F.lit(2.0), e.cast("double")) - 1.0) * float(_TWO_52)).cast("bigint")
-    sub_mantissa = (a * F.pow(F.lit(2.0), F.lit(1074.0))).cast("bigint")
+    e1 = F.when(F.pow(F.lit(2.0), guess.cast("double")) > m, guess - 1).otherwise(guess)
+    e = F.when(F.pow(F.lit(2.0), (e1 + 1).cast("double")) <= m, e1 + 1).otherwise(e1)
+    normal_mantissa = ((m / F.pow(F.lit(2.0), e.cast("double")) - 1.0) * float(_TWO_52)).cast("bigint")
+    sub_mantissa = F.when(e < -1022, m * F.pow(F.lit(2.0), F.lit(1022.0)) * F.pow(F.lit(2.0), F.lit(52.0))).otherwise(F.lit(0.0)).cast("bigint")
     finite_bits = (
         F.when(a == 0, F.lit(0).cast("bigint"))
         .when(e < -1022, sub_mantissa)

@@ -30,7 +30,7 @@ def two_decimals(value: str | Column) -> Column:
         .when(F.isnan(x), F.lit("NaN"))
         .when(x == float("inf"), F.lit("Infinity"))
         .when(x == float("-inf"), F.lit("-Infinity"))
-        .otherwise(F.format_string("%.2f", rounded))
+        .otherwise(rounded.cast("decimal(38,2)").cast("string"))
     )
 
 
