@@ -30,14 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session.
 
     Jobs put their outputs, stream checkpoints and lineage cuts under this
-    folder.  It must be set by whoever starts the session; the library never
+    folder.  It comes from ``spark.checkpoint.dir``, else the context's
+    checkpoint folder, else a ``_tickwise`` folder inside the session's
+    warehouse (the shared location for managed tables); the library never
     picks a machine-local folder on its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        path = f"{warehouse.rstrip('/')}/_tickwise"
     return path.rstrip("/")
 
 

@@ -19,11 +19,26 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file rather than a folder (a metadata call)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed log folder as a stream with its declared schema."""
+    """Read a landed log as a stream with its declared schema.
+
+    A log is normally a folder that grows by new files.  A log landed as one
+    file is streamed as its folder restricted to that file name.
+    """
     reader = spark.readStream.schema(LOG).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).load(parent or "/")
     return reader.load(path)
 
 
