@@ -14,9 +14,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import boards, feeds, metrics, shares, submissions, trades
+from tickwise.operators import boards, changelogs, dimensions, feeds, indexes, metrics, shares, submissions, throttle, trades
 from tickwise.plans import inputs
-from tickwise.schemas import RECORD_ID
+from tickwise.plans import jobs as plan_jobs
+from tickwise.schemas import INDEX_FEED, LOG, MARKET_CAP_FEED, RECORD_ID
 from tickwise.sources.tables import table_path
 from tickwise.streaming.runner import (
     BATCH,
@@ -37,6 +38,7 @@ FEED = "feed string, partition int, offset bigint, timestamp timestamp, key stri
 LATEST = "feed string, key string, value double, timestamp timestamp, partition int, offset bigint"
 TAP = "feed string, partition int, offset bigint, line string"
 STATS = "symbol string, total_worth double, max_price decimal(18,2), min_price decimal(18,2)"
+LOG_DDL = LOG.simpleString()[len("struct<"):-1].replace(":", " ")
 REPLIES = (
     "src_partition int, src_offset bigint, topic string, key binary, body string, "
     "headers array<struct<key:string,value:binary>>"
@@ -72,8 +74,8 @@ def trade_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(read_sink(spark, f"{out}/clean", CLEAN_TRADES))
 
 
-def share_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares table landed from the share log read as a stream, with quarantine."""
+def land_shares(spark: SparkSession, data_dir: str) -> str:
+    """Land the share log as a typed shares table and a quarantine; return the job folder."""
     job = _name("share_landing", data_dir)
     out = job_dir(spark, job)
 
@@ -83,7 +85,62 @@ def share_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch(shares.shares_quarantine(ingested), f"{out}/quarantine", batch_id)
 
     run_available(deduplicated_log(spark, table_path(data_dir, "share_log")), job, handle)
-    return _drop_batch(read_sink(spark, f"{out}/shares", SHARES))
+    return out
+
+
+def share_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares table landed from the share log read as a stream, with quarantine."""
+    return _drop_batch(read_sink(spark, f"{land_shares(spark, data_dir)}/shares", SHARES))
+
+
+def land_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A log landed as it is, each record position once, read back as a table."""
+    job = _name(f"{table}_raw", data_dir)
+    out = job_dir(spark, job)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/records", batch_id)
+
+    run_available(deduplicated_log(spark, table_path(data_dir, table)), job, handle)
+    return _drop_batch(read_sink(spark, f"{out}/records", LOG_DDL))
+
+
+def _landed_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _drop_batch(read_sink(spark, f"{land_trades(spark, data_dir)}/clean", CLEAN_TRADES))
+
+
+def _landed_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return share_landing_stream(spark, data_dir)
+
+
+def stream_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-cap updates over the streamed trade and share logs, in log order."""
+    return changelogs.market_cap_updates(_landed_valid(spark, data_dir), _landed_shares(spark, data_dir))
+
+
+def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five aggregation feeds from one run over the streamed trade and share logs:
+    the last value published per feed and key (a trailing market-cap delete removes it)."""
+    updates = plan_jobs.aggregator_updates(_landed_valid(spark, data_dir), _landed_shares(spark, data_dir))
+    last = updates.groupBy("feed", "key").agg(
+        F.max_by("value", F.struct("timestamp", "topic", "partition", "offset")).alias("value")
+    )
+    return last.where(F.col("value").isNotNull() | (F.col("feed") != MARKET_CAP_FEED)).select("feed", "key", "value")
+
+
+def stream_index_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Throttled index levels for every index over the streamed trade log."""
+    valid = _landed_valid(spark, data_dir)
+    constituents = dimensions.index_constituents(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
+    releases = throttle.throttle_releases(valid, constituents)
+    levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))
+    return throttle.index_publications(releases, levels, INDEX_FEED)
+
+
+def stream_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests matched to their first reply within the timeout, over the streamed
+    trade and reply logs."""
+    return submissions.match_replies(land_raw(spark, data_dir, "trade_log"), land_raw(spark, data_dir, "reply_log"))
 
 
 def land_feed(spark: SparkSession, data_dir: str) -> str:
@@ -218,7 +275,11 @@ __all__ = [
     "index_board_stream",
     "receiver_stream_job",
     "share_landing_stream",
+    "stream_fanout",
     "stream_grand_total",
+    "stream_index_level",
+    "stream_market_cap",
+    "stream_match_replies",
     "stream_latest_by_key",
     "stream_resume",
     "stream_symbol_stats",
