@@ -101,7 +101,7 @@ def grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grand_total_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.grand_total_cumulative(inputs.valid(spark, data_dir))
+    return metrics.grand_total_cumulative(inputs.valid_once(spark, data_dir))
 
 
 def max_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +140,19 @@ def symbol_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_worth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelogs.running_worth(inputs.valid(spark, data_dir))
+    return changelogs.running_worth(inputs.valid_once(spark, data_dir))
 
 
 def running_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelogs.running_price_range(inputs.valid(spark, data_dir))
+    return changelogs.running_price_range(inputs.valid_once(spark, data_dir))
 
 
 def running_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelogs.running_grand_total(inputs.valid(spark, data_dir))
+    return changelogs.running_grand_total(inputs.valid_once(spark, data_dir))
 
 
 def market_cap_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changelogs.market_cap_updates(inputs.valid(spark, data_dir), inputs.shares(spark, data_dir))
+    return changelogs.market_cap_updates(inputs.valid_once(spark, data_dir), inputs.shares(spark, data_dir))
 
 
 # Indexes -----------------------------------------------------------------------------------------
@@ -183,17 +183,17 @@ def index_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_level_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     constituents = _constituents(spark, data_dir)
     updates = indexes.index_level_updates(
-        inputs.valid(spark, data_dir), constituents, dimensions.index_divisor(constituents)
+        inputs.valid_once(spark, data_dir), constituents, dimensions.index_divisor(constituents)
     )
     return updates.drop("_bucket")
 
 
 def throttle_updates(spark: SparkSession, data_dir: str, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS) -> DataFrame:
-    return throttle.throttle_updates(inputs.valid(spark, data_dir), _constituents(spark, data_dir), limit_seconds)
+    return throttle.throttle_updates(inputs.valid_once(spark, data_dir), _constituents(spark, data_dir), limit_seconds)
 
 
 def index_publications(spark: SparkSession, data_dir: str, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS) -> DataFrame:
-    valid = inputs.valid(spark, data_dir)
+    valid = inputs.valid_once(spark, data_dir)
     constituents = _constituents(spark, data_dir)
     releases = throttle.throttle_releases(valid, constituents, limit_seconds)
     levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))

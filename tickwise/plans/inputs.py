@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.feeds import feed_table, ingest_feed
 from tickwise.operators.shares import ingest_shares, shares_table
 from tickwise.operators.trades import classify_trades, valid_trades
+from tickwise.session import materialize
 from tickwise.sources.logs import read_log
 from tickwise.sources.tables import read_index_defs, read_instruments, table_path
 
@@ -43,6 +44,11 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_trades(classified(spark, data_dir))
 
 
+def valid_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trades, decoded once and materialized, for plans that scan them repeatedly."""
+    return materialize(valid(spark, data_dir).drop("key", "headers"))
+
+
 def shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares_table(ingest_shares(share_log(spark, data_dir)))
 

@@ -78,7 +78,7 @@ def write_log(records: DataFrame, path: str, by: str = "topic", sort_cols: list[
 
 def aggregator_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregation topology over the whole trade and share logs."""
-    return aggregator_updates(inputs.valid(spark, data_dir), inputs.shares(spark, data_dir)).select(*FEED_COLUMNS)
+    return aggregator_updates(inputs.valid_once(spark, data_dir), inputs.shares(spark, data_dir)).select(*FEED_COLUMNS)
 
 
 def run_aggregator_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -95,7 +95,7 @@ def run_aggregator_job(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 def index_job(spark: SparkSession, data_dir: str, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS) -> DataFrame:
     """The index topology: the current level of an index at each throttle release."""
-    valid = inputs.valid(spark, data_dir)
+    valid = inputs.valid_once(spark, data_dir)
     constituents = dimensions.index_constituents(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
     releases = throttle.throttle_releases(valid, constituents, limit_seconds)
     levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))

@@ -56,3 +56,16 @@ def default_buckets(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Jobs that scan the same derived table several times (each ordered scan
+    forks its input) use this so the upstream decoding runs once; the
+    checkpoint is reliable, so a lost executor does not recompute lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
