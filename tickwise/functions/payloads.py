@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 TRADE_FIELDS = ("symbol", "volume", "price")
 
 # Marks a bare NaN or Infinity token (not valid JSON, but accepted by the
-# reference's decoder) after it has been rewritten into a JSON string.
+# trade decoder) after it has been rewritten into a JSON string.
 _BARE_MARK = "\u0001"
 _BARE_TOKEN = r"([:\[,]\s*)([-+]?Infinity|NaN)(\s*[,}\]])"
 # Quoted spellings of non-finite prices that are judged as bad prices.
