@@ -62,14 +62,10 @@ def compile_rules(rules: Sequence[Rule]) -> Column:
     return F.filter(F.array(*broken), lambda name: name.isNotNull()) if broken else F.array().cast("array<string>")
 
 
-def covered_by_repeats(words: Column, width: int = 3) -> Column:
-    """Words that lie in a window of ``width`` words found at least twice in the text.
-
-    Windows are sorted by a 64-bit hash of their words; equal neighbours give the
-    repeated windows, and their sorted starts give the length of the union.
-    """
+def sorted_windows(words: Column, width: int = 3) -> Column:
+    """The text's windows of ``width`` words as (hash, place), sorted, so that equal ones are neighbours."""
     last = F.size(words) - width
-    windows = F.when(
+    return F.when(
         last >= 1,
         F.sort_array(
             F.transform(
@@ -78,7 +74,6 @@ def covered_by_repeats(words: Column, width: int = 3) -> Column:
             )
         ),
     )
-    return windows
 
 
 def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -104,8 +99,9 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        covered_by_repeats(F.col("_words")).alias("_windows"),
+        sorted_windows(F.col("_words")).alias("_windows"),
     )
+    # Equal neighbours are repeated windows; their starts, in order, give the words they cover.
     same = lambda a, b: F.coalesce(F.get(F.col("_windows"), a)["h"] == b["h"], F.lit(False))
     starts = F.sort_array(
         F.transform(F.filter("_windows", lambda w, i: same(i - 1, w) | same(i + 1, w)), lambda w: w["i"])
@@ -147,3 +143,9 @@ def judge(
         .withColumn("broken_rules", compile_rules(rules))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
+    """The documents that pass, with all their columns; still one scan."""
+    rows = docs.select(F.struct("*").alias("_row"))
+    return judge(rows, rules, id_column="_row", text_column=f"_row.{text_column}").where("kept").select("_row.*")

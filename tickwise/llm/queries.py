@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, token_counts, warc
+from tickwise.llm import (
+    byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, suffix_dedup, token_counts, warc,
+)
 
 SHARDS = 24
 
@@ -76,3 +78,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(documents.where(~held_out).select("doc_id", "text", "lang"))
     predicted = language_id.predict(documents, model)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 400 bytes or more that occurs twice, and fingerprint what is left."""
+    cleaned = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
