@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.expressions import let
+
+WINDOW_WORDS = 3
 SPACE = "[\\x20\\x09-\\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOL_CHARS = "#*$%&|<>"
@@ -50,19 +53,19 @@ RULES: tuple[Rule, ...] = (
 TESTS = {"<=": operator.le, ">=": operator.ge}
 
 
-def compile_rules(rules: Sequence[Rule]) -> Column:
-    """The names of the rules that a row of measures breaks, as one array column.
+def compile_rules(rules: Sequence[Rule], measures: Column) -> Column:
+    """The names of the rules that a struct of measures breaks, as one array.
 
     Ratios are compared as ``measure <= bound * per``, so nothing is divided by zero.
     """
     broken = []
     for rule in rules:
-        scale = F.lit(float(rule.bound)) * (F.col(rule.per) if rule.per else F.lit(1.0))
-        broken.append(F.when(~TESTS[rule.test](F.col(rule.measure).cast("double"), scale), F.lit(rule.name)))
+        scale = F.lit(float(rule.bound)) * (measures[rule.per] if rule.per else F.lit(1.0))
+        broken.append(F.when(~TESTS[rule.test](measures[rule.measure].cast("double"), scale), F.lit(rule.name)))
     return F.filter(F.array(*broken), lambda name: name.isNotNull()) if broken else F.array().cast("array<string>")
 
 
-def sorted_windows(words: Column, width: int = 3) -> Column:
+def sorted_windows(words: Column, width: int = WINDOW_WORDS) -> Column:
     """The text's windows of ``width`` words as (hash, place), sorted, so that equal ones are neighbours."""
     last = F.size(words) - width
     return F.when(
@@ -76,48 +79,67 @@ def sorted_windows(words: Column, width: int = 3) -> Column:
     )
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row of counts per document; a null text counts as an empty one.
+def repeated_words(words: Column) -> Column:
+    """How many words lie in a window of three that is found at least twice in the text."""
+
+    def starts(windows: Column) -> Column:
+        same = lambda at, w: F.coalesce(F.get(windows, at)["h"] == w["h"], F.lit(False))
+        return F.sort_array(
+            F.transform(F.filter(windows, lambda w, i: same(i - 1, w) | same(i + 1, w)), lambda w: w["i"])
+        )
+
+    covered = F.aggregate(
+        let(sorted_windows(words), starts),
+        F.struct(F.lit(0).alias("n"), F.lit(-WINDOW_WORDS).alias("at")),
+        lambda acc, i: F.struct((acc["n"] + F.least(F.lit(WINDOW_WORDS), i - acc["at"])).alias("n"), i.alias("at")),
+        lambda acc: acc["n"],
+    )
+    return F.coalesce(covered, F.lit(0))
+
+
+def measure(text: Column) -> Column:
+    """A struct of counts for one text.
 
     Words are runs of anything but ASCII white space.  Lines are split at
     ``\\n`` and count only if they hold a word.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    base = docs.select(F.col(id_column), text.alias("_text"))
-    split = base.select(
-        id_column,
-        F.filter(F.split("_text", SPACE + "+"), lambda w: w != "").alias("_words"),
-        F.length(F.translate("_text", SPACE_CHARS, "")).cast("long").alias("word_chars"),
-        (F.length("_text") - F.length(F.translate("_text", SYMBOL_CHARS, ""))).cast("long").alias("n_symbols"),
-        F.filter(F.split("_text", "\n"), lambda line: F.translate(line, SPACE_CHARS, "") != "").alias("_lines"),
-    )
-    counted = split.select(
-        id_column,
-        F.size("_words").cast("long").alias("n_words"),
-        "word_chars",
-        "n_symbols",
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        sorted_windows(F.col("_words")).alias("_windows"),
-    )
-    # Equal neighbours are repeated windows; their starts, in order, give the words they cover.
-    same = lambda a, b: F.coalesce(F.get(F.col("_windows"), a)["h"] == b["h"], F.lit(False))
-    starts = F.sort_array(
-        F.transform(F.filter("_windows", lambda w, i: same(i - 1, w) | same(i + 1, w)), lambda w: w["i"])
-    )
-    union = F.aggregate(
-        F.col("_starts"),
-        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("at")),
-        lambda acc, i: F.struct((acc["n"] + F.least(F.lit(3), i - acc["at"])).alias("n"), i.alias("at")),
-        lambda acc: acc["n"],
-    )
-    return (
-        counted.withColumn("_starts", starts)
-        .withColumn("n_repeat_words", F.coalesce(union, F.lit(0)).cast("long"))
-        .drop("_windows", "_starts")
+    parts = F.struct(
+        F.filter(F.split(text, SPACE + "+"), lambda w: w != "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACE_CHARS, "") != "").alias("lines"),
     )
 
+    def counts(part: Column) -> Column:
+        words, lines = part["words"], part["lines"]
+        named = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.translate(text, SPACE_CHARS, "")),
+            "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOL_CHARS, "")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+            "n_repeat_words": repeated_words(words),
+        }
+        return F.struct(*(column.cast("long").alias(name) for name, column in named.items()))
+
+    return let(parts, counts)
+
+
+def verdict(text: Column, rules: Sequence[Rule], min_words: int, max_repeat_percent: int) -> Column:
+    """A struct of the measures of a text, ``base_failed``, ``broken_rules`` and ``kept``."""
+
+    def judged(m: Column) -> Column:
+        failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
+        broken = compile_rules(rules, m)
+        return F.struct(
+            *(m[name].alias(name) for name in names),
+            failed.alias("base_failed"),
+            broken.alias("broken_rules"),
+            (~failed & (F.size(broken) == 0)).alias("kept"),
+        )
+
+    return let(measure(F.coalesce(text, F.lit(""))), judged)
+
 
 def judge(
     docs: DataFrame,
@@ -134,18 +156,13 @@ def judge(
     empty texts have no words and so fail; repeated rows are judged one by one;
     other columns of ``docs`` are ignored, and an empty table gives an empty one.
     """
-    base_failed = (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    )
-    return (
-        measure(docs, id_column, text_column)
-        .withColumn("base_failed", base_failed)
-        .withColumn("broken_rules", compile_rules(rules))
-        .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-    )
+    found = verdict(F.col(text_column), rules, min_words, max_repeat_percent)
+    return docs.select(F.col(id_column), found.alias("_found")).select(id_column, "_found.*")
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
+def keep_good(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, min_words: int = 50, max_repeat_percent: int = 50,
+    text_column: str = "text",
+) -> DataFrame:
     """The documents that pass, with all their columns; still one scan."""
-    rows = docs.select(F.struct("*").alias("_row"))
-    return judge(rows, rules, id_column="_row", text_column=f"_row.{text_column}").where("kept").select("_row.*")
+    return docs.where(verdict(F.col(text_column), rules, min_words, max_repeat_percent)["kept"])

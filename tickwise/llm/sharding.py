@@ -9,22 +9,16 @@ Together that is a uniformly random permutation, cut into shards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.llm.expressions import let
 from tickwise.llm.ranking import ranked
 from tickwise.llm.scratch import stored
 
 ROWS_PER_BLOCK = 50_000
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, with ``value`` evaluated once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def hypergeometric(good: Column, total: Column, drawn: Column, uniform: Column) -> Column:
     """How many of ``drawn`` rows, taken from ``total``, are among ``good``.
 
