@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 TRADE_FIELDS = ("symbol", "volume", "price")
 
-# Marks a bare NaN or Infinity token (not valid JSON, but accepted by the
-# trade decoder) after it has been rewritten into a JSON string.
-_BARE_MARK = "\u0001"
-_BARE_TOKEN = r"([:\[,]\s*)([-+]?Infinity|NaN)(\s*[,}\]])"
+# A bare NaN or Infinity as the price: not valid JSON, but producers write it.
+_BARE_PRICE = r'("price"\s*:\s*)([-+]?Infinity|NaN)(?=\s*[,}])'
 # Quoted spellings of non-finite prices that are judged as bad prices.
 NON_FINITE_TEXTS = ("NaN", "Infinity", "+Infinity", "-Infinity")
 
@@ -26,12 +24,15 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def payload_text(value: str | Column) -> Column:
-    """The payload bytes as text, with bare non-finite numbers made parseable."""
-    text = _c(value).cast("string")
-    has_token = text.contains("NaN") | text.contains("Infinity")
-    rewritten = F.regexp_replace(text, _BARE_TOKEN, f'$1"{_BARE_MARK}$2"$3')
-    return F.when(has_token, rewritten).otherwise(text)
+def whole_json(text: Column) -> Column:
+    """``text`` as a VARIANT if it is one JSON value and nothing else, else null.
+
+    The parser stops after the first value.  Inside a list and inside an object,
+    different things may follow a value, so what parses in both is complete.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull() & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def decode_trade(value: str | Column) -> Column:
@@ -42,10 +43,13 @@ def decode_trade(value: str | Column) -> Column:
     (JSON number as double, bare NaN/Infinity included; 0 when missing),
     ``volume_ok`` / ``price_ok`` (absent, or of an acceptable JSON type),
     ``price_non_finite_text`` (a quoted NaN/Infinity), ``extra_fields``,
-    ``price_decimal`` (price rounded half-up to two decimals).
+    ``price_decimal`` (price rounded half-up to two decimals; null if it has more
+    than 16 digits before the point).
     """
-    text = payload_text(value)
-    doc = F.try_parse_json(text)
+    raw = _c(value).cast("string")
+    bare = raw.rlike(_BARE_PRICE)
+    text = F.when(bare, F.regexp_replace(raw, _BARE_PRICE, '$1"$2"')).otherwise(raw)
+    doc = whole_json(text)
     keys = F.json_object_keys(text)
     parsed = doc.isNotNull() & keys.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
 
@@ -65,12 +69,10 @@ def decode_trade(value: str | Column) -> Column:
 
     prc_is_number = (prc_type == "BIGINT") | (prc_type == "DOUBLE") | prc_type.startswith("DECIMAL")
     prc_string = F.when(prc_type == "STRING", F.variant_get(doc, "$.price", "string"))
-    bare = prc_string.startswith(_BARE_MARK)
-    bare_value = F.when(bare, F.substring(prc_string, 2, 16).cast("double"))
     price = (
         F.when(prc.isNull(), F.lit(0.0))
         .when(prc_is_number, F.try_variant_get(doc, "$.price", "double"))
-        .when(bare, bare_value)
+        .when(bare, prc_string.cast("double"))
     )
     quoted_non_finite = F.coalesce(prc_string.isin(*NON_FINITE_TEXTS), F.lit(False))
     price_ok = prc.isNull() | F.coalesce(prc_is_number, F.lit(False)) | F.coalesce(bare, F.lit(False))

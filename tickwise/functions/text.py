@@ -21,16 +21,16 @@ def two_decimals(value: str | Column) -> Column:
     x = _c(value).cast("double")
     shortest = x.cast("string")
     # Below 1e15 the shortest text has at most 17 significant digits, so 20
-    # decimals hold it exactly; above, it has at most two decimals.
-    small = F.round(shortest.cast("decimal(38,20)"), 2)
-    large = F.round(shortest.cast("decimal(38,2)"), 2)
-    rounded = F.when(F.abs(x) < 1e15, small).when(F.abs(x) < 1e35, large)
+    # decimals hold it exactly; above, it has two decimals at most and nothing
+    # is left to round.
+    small = F.round(shortest.cast("decimal(38,20)"), 2).cast("decimal(38,2)").cast("string")
+    rounded = F.when(F.abs(x) < 1e15, small).otherwise(F.format_string("%.2f", x))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))
         .when(x == float("inf"), F.lit("Infinity"))
         .when(x == float("-inf"), F.lit("-Infinity"))
-        .otherwise(rounded.cast("decimal(38,2)").cast("string"))
+        .otherwise(rounded)
     )
 
 

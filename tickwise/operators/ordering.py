@@ -65,13 +65,20 @@ def bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
     return sorted({float(v) for v in values if v is not None})
 
 
-def _count_at_most(key: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """How many of ``bounds[lo:hi]`` are <= key, plus ``lo``, as a balanced CASE tree."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < F.lit(bounds[mid]), _count_at_most(key, bounds, lo, mid)).otherwise(
-        _count_at_most(key, bounds, mid + 1, hi)
+def count_at_most(key: Column, bounds: list[float]) -> Column:
+    """How many of the sorted ``bounds`` are <= ``key``.
+
+    A binary search over one array constant, so the expression has the same
+    size for ten bounds and for ten thousand.
+    """
+    if not bounds:
+        return F.lit(0)
+    table = F.split(F.lit(",".join(map(repr, bounds))), ",").cast("array<double>")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found),
     )
 
 
@@ -81,7 +88,7 @@ def with_buckets(
     """Add ``_bucket``: contiguous ranges of the order key, numbered in scan order."""
     n = buckets or default_buckets(df.sparkSession)
     bounds = bucket_bounds(df, order_cols[0], n)
-    rank = _count_at_most(_numeric(df, order_cols[0]), bounds, 0, len(bounds))
+    rank = count_at_most(_numeric(df, order_cols[0]), bounds)
     bucket = F.lit(len(bounds)) - rank if descending else rank
     return df.withColumn(BUCKET, bucket.cast("int"))
 

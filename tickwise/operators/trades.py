@@ -29,8 +29,7 @@ def code_lookup(instruments: DataFrame) -> DataFrame:
 
 def ingest_trades(trade_log: DataFrame) -> DataFrame:
     """Decode every distinct record's payload without judging it against instruments."""
-    rec = distinct_records(trade_log).withColumn("_p", decode_trade("value"))
-    return rec.select(
+    decoded = trade_log.withColumn("_p", decode_trade("value")).select(
         *RECORD_ID,
         "timestamp",
         F.col("key").cast("string").alias("key_text"),
@@ -41,6 +40,7 @@ def ingest_trades(trade_log: DataFrame) -> DataFrame:
         F.col("_p.extra_fields").alias("extra_fields"),
         "headers",
     )
+    return distinct_records(decoded)
 
 
 def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -50,11 +50,13 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
     object, a volume that is not a 32-bit integer literal, or a price that is
     not a number; quoted or bare NaN/Infinity pass on), ``unknown_field``,
     ``unknown_symbol`` (the code is not exactly an instrument code) and
-    ``bad_price`` (NaN or infinite).  Missing volume or price count as 0.
+    ``bad_price`` (NaN, infinite, or too large for 16 digits before the point).
+    Missing volume or price count as 0.
     Valid rows carry the instrument's ticker, the volume and the price rounded
-    half-up to two decimals; rejected rows carry nulls there.
+    half-up to two decimals; rejected rows carry nulls there.  Copies are
+    dropped after decoding, so only the columns in use are shuffled.
     """
-    rec = distinct_records(trade_log).withColumn("_p", decode_trade("value"))
+    rec = trade_log.withColumn("_p", decode_trade("value"))
     joined = rec.join(code_lookup(instruments), F.col("_p.code") == F.col("_code"), "left")
     p = F.col("_p")
     reason = (
@@ -67,10 +69,13 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
         )
         .when(p["extra_fields"] > 0, F.lit("unknown_field"))
         .when(F.col("_inst").isNull(), F.lit("unknown_symbol"))
-        .when(p["price_non_finite_text"] | F.isnan(p["price"]) | F.abs(p["price"]).eqNullSafe(float("inf")), F.lit("bad_price"))
+        .when(
+            p["price_non_finite_text"] | F.isnan(p["price"]) | F.isnull(p["price_decimal"]),
+            F.lit("bad_price"),
+        )
     )
     valid = reason.isNull()
-    return joined.select(
+    classified = joined.select(
         *RECORD_ID,
         "timestamp",
         "key",
@@ -83,6 +88,7 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
         F.when(valid, F.col("_inst.name")).alias("name"),
         reason.alias("reject_reason"),
     )
+    return distinct_records(classified)
 
 
 def split_invalid_trades(classified: DataFrame) -> DataFrame:

@@ -69,11 +69,12 @@ def write_log(records: DataFrame, path: str, by: str = "topic", sort_cols: list[
     """Write records as one sub-folder per topic (or destination), sorted within files.
 
     Each output file is sorted by ``sort_cols`` (default: timestamp and source
-    position), so a reader replays a key's updates in log order.  The write
+    position), and files hold consecutive ranges, so a reader replays a key's
+    updates in log order while no task writes a whole busy topic.  The write
     overwrites ``path`` as a whole, so a retried job leaves one copy.
     """
     order = sort_cols or ["timestamp", "src_partition", "src_offset"]
-    records.repartition(by).sortWithinPartitions(by, *order).write.mode("overwrite").partitionBy(by).parquet(path)
+    records.repartitionByRange(by, *order).sortWithinPartitions(by, *order).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def aggregator_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,15 +32,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs put their outputs, stream checkpoints and lineage cuts under this
     folder.  It comes from ``spark.checkpoint.dir``, else the context's
-    checkpoint folder, else a ``_tickwise`` folder inside the session's
-    warehouse (the shared location for managed tables); the library never
-    picks a machine-local folder on its own.
+    checkpoint folder.  A session on one machine may do without: it gets a
+    ``_tickwise`` folder inside its warehouse.  On a cluster that folder could
+    be local to the driver, so the setting is required there.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not warehouse or not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder that all executors share")
         path = f"{warehouse.rstrip('/')}/_tickwise"
     return path.rstrip("/")
 
