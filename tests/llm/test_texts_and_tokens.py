@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, language_id, packing, quality, token_counts, warc
+from tickwise.llm import byte_bpe, language_id, packing, quality, token_counts, warc, word_ids
 
 # Made-up pieces that are hard for tokenizers, special strings included.
 PIECES = [
@@ -52,7 +52,7 @@ def test_good_prose_stays_and_keeps_its_columns(make_docs):
 
 def test_chunked_encoding_equals_whole(odd_docs, no_docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
-        tokenizer = token_counts.word_tokenizer(file.read())
+        tokenizer = word_ids.word_tokenizer(file.read())
     for text in fuzzed(800):
         whole = tokenizer.encode(text, add_special_tokens=False).ids
         assert [i for part in token_counts.encode_long(tokenizer, text, chunk=50, overlap=8) for i in part] == whole
@@ -82,7 +82,7 @@ def test_byte_bpe_equals_tiktoken(odd_docs, no_docs):
 
 def test_packing_places_every_id_once(make_docs, no_docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
-        tokenizer = token_counts.word_tokenizer(file.read())
+        tokenizer = word_ids.word_tokenizer(file.read())
     random.seed(6)
     texts = ["cat dog " * random.choice([0, 3, 90, 700, 5000]) + t for t in fuzzed(150)] + [None]
     pieces = packing.pack_documents(make_docs(list(enumerate(texts)))).toPandas()

@@ -9,85 +9,26 @@ Rounded patterns say which ranks of each class go to which sequence.
 
 from __future__ import annotations
 
-import struct
 import zlib
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.byte_bpe import byte_characters
 from tickwise.llm.ranking import ranked
 from tickwise.llm.scratch import stored
-from tickwise.llm.token_counts import word_tokenizer
 from tickwise.llm.tokenizers_io import built, shipped, tokenizer_path
+from tickwise.llm.word_ids import WordIds
 
 SEQUENCE_TOKENS = 4096
 CLASSES = 256
 END_ID = 2
-CACHED_WORDS = 200_000
-MARKS = b".,;:!?)"
-LATIN_END = "\u0250"
-BYTE_CHARACTERS = dict(enumerate(byte_characters()))
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class Filled(dict):
-    """A store that makes what it lacks."""
-
-    def __init__(self, make: Callable[[Any], bytes]):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key: Any) -> bytes:
-        value = self[key] = self.make(key)
-        return value
-
-
-class WordIds:
-    """Ids of whole texts, looked up word by word.
-
-    No token reaches across ASCII white space, so a text's ids are those of its
-    words in a row.  The tokenizers library encodes each word when it is first
-    met.  A store that is full starts anew.
-    """
-
-    def __init__(self, file: bytes):
-        self.tokenizer = word_tokenizer(file)
-        self.words, self.stems, self.others = Filled(self.word), Filled(self.stem), Filled(self.other)
-
-    def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
-        for store in (self.words, self.stems, self.others):
-            if len(store) > CACHED_WORDS:
-                store.clear()
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-    def word(self, word: bytes) -> bytes:
-        """Marks after a word are always split from it, so both parts are looked up."""
-        core = word.rstrip(MARKS)
-        letters = core.decode()
-        if letters.isalpha() and max(letters) < LATIN_END and "İ" not in letters:
-            return self.stems[letters.lower()] + (self.others[word[len(core) :]] if len(core) < len(word) else b"")
-        return self.others[word]
-
-    def stem(self, word: str) -> bytes:
-        """A word of small Latin letters goes to the merges as it is, one character a byte."""
-        tokens = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
-        return pack_ids([t.id for t in tokens])
-
-    def other(self, word: bytes) -> bytes:
-        return pack_ids(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-
-
 def cut_documents(
     docs: DataFrame,
     tokenizer_file: str | None = None,

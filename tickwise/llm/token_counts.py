@@ -10,9 +10,10 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokenizers_io import built, shipped, small_slices, tokenizer_path
+from tickwise.llm.tokenizers_io import built, shipped, tokenizer_path
+from tickwise.llm.word_ids import WordIds
 
-CHUNK_CHARS = 1 << 17
+CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 512
 
 # No token, special string or composed character reaches across ASCII white
@@ -20,16 +21,6 @@ OVERLAP_CHARS = 512
 STABLE = re.compile(r"[ \t\n\r]|(?=[0-9])(?<![\d'])")
 
 
-def word_tokenizer(file: bytes):
-    """The tokenizer of a ``.json`` file, without truncation or padding."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(file.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def spans(tokenizer, text: str, start: int, end: int) -> list[tuple[int, int, int]]:
     """(id, first, past) of the tokens of ``text[start:end]``, with offsets into ``text``."""
     found = tokenizer.encode(text[start:end], add_special_tokens=False)
@@ -89,23 +80,23 @@ def count_tokens(
     Counts are those of the tokenizers library without added special tokens;
     special strings in a text are handled as the library does by default.  A
     null text counts as empty and gives 0; repeated rows are counted one by one,
-    other columns are ignored.  A worker holds the tokens of one chunk or of
-    about a megabyte of short texts.
+    other columns are ignored.  Short texts are looked up word by word, those
+    of more than ``chunk_chars`` bytes are encoded in overlapping chunks, so a
+    worker holds the tokens of one chunk at most.
     """
     shared = shipped(docs.sparkSession, tokenizer_file or tokenizer_path("word_bpe_49k.json"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = built(shared, word_tokenizer)
+        words = built(shared, WordIds)
+
+        def tokens(text: pa.StringScalar) -> int:
+            data = text.as_buffer()
+            if len(data) <= chunk_chars:
+                return len(words.encode(data.to_pybytes())) // 4
+            return sum(map(len, encode_long(words.tokenizer, text.as_py(), chunk_chars)))
+
         for batch in batches:
-            counts = []
-            for part in small_slices(batch, 1):
-                texts = part.column(1).to_pylist()
-                short = tokenizer.encode_batch_fast([t for t in texts if len(t) <= chunk_chars], add_special_tokens=False)
-                lengths = iter([len(e) for e in short])
-                counts += [
-                    next(lengths) if len(t) <= chunk_chars else sum(map(len, encode_long(tokenizer, t, chunk_chars)))
-                    for t in texts
-                ]
+            counts = [tokens(text) for text in batch.column(1)]
             n_bytes = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), n_bytes, pa.array(counts, pa.int64())], [id_column, "n_bytes", "n_tokens"]
