@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -271,7 +272,7 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(pieces))
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column("id"), pa.compute.binary_length(batch.column("text")).cast(pa.int64()),
+                batch.column("id"), pc.binary_length(batch.column("text")).cast(pa.int64()),
                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary()),
             ],
             ["id", "n_bytes", "n_removed", "n_spans", "kept_bytes"],

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +97,7 @@ def count_tokens(
 
         for batch in batches:
             counts = [tokens(text) for text in batch.column(1)]
-            n_bytes = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
+            n_bytes = pc.binary_length(batch.column(1)).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), n_bytes, pa.array(counts, pa.int64())], [id_column, "n_bytes", "n_tokens"]
             )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 _BUILT: dict[tuple, Any] = {}
@@ -35,7 +36,7 @@ def built(shared, build: Callable[[bytes], Any]) -> Any:
 
 def small_slices(batch: pa.RecordBatch, text: int, rows: int = 64, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice holds ``max_bytes`` of text at most, or one row."""
-    sizes = pa.compute.binary_length(batch.column(text)).fill_null(0).to_pylist()
+    sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
     start = held = 0
     for i, size in enumerate(sizes):
         if i > start and (held + size > max_bytes or i - start >= rows):
