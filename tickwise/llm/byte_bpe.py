@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,9 @@ def encode(
         bpe = built(shared, ByteBpe)
         for batch in batches:
             for part in small_slices(batch, 1):
-                ids = pa.array(bpe.encode(part.column(1).to_pylist()), pa.list_(pa.int32()))
+                lists = bpe.encode(part.column(1).to_pylist())
+                ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(lists), np.int32, ends[-1]))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], [id_column, "ids"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -96,7 +99,8 @@ def decode(encoded: DataFrame, ranks_file: str | None = None, id_column: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = built(shared, ByteBpe)
         for batch in batches:
-            decoded = [bpe.decode(ids or []) for ids in batch.column(1).to_pylist()]
+            ends, values = batch.column(1).offsets.to_pylist(), batch.column(1).values.to_numpy()
+            decoded = [bpe.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(decoded, pa.binary())], [id_column, "ids", "decoded"]
             )
@@ -110,7 +114,8 @@ def digests(decoded: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [np.asarray(x.values if x.is_valid else [], "<u4") for x in batch.column(1)]
+            ends, values = batch.column(1).offsets.to_pylist(), batch.column(1).values.to_numpy().astype("<u4")
+            lists = [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
