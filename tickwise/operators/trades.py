@@ -43,7 +43,7 @@ def ingest_trades(trade_log: DataFrame) -> DataFrame:
     return distinct_records(decoded)
 
 
-def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
+def classify_trades(trade_log: DataFrame, instruments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every distinct record with its decoded fields and ``reject_reason``.
 
     The reasons are tested in order: ``null_payload``, ``malformed`` (not a JSON
@@ -54,7 +54,8 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
     Missing volume or price count as 0.
     Valid rows carry the instrument's ticker, the volume and the price rounded
     half-up to two decimals; rejected rows carry nulls there.  Copies are
-    dropped after decoding, so only the columns in use are shuffled.
+    dropped after decoding, so only the columns in use are shuffled.  ``keep``
+    names further columns of the log to pass through.
     """
     rec = trade_log.withColumn("_p", decode_trade("value"))
     joined = rec.join(code_lookup(instruments), F.col("_p.code") == F.col("_code"), "left")
@@ -87,6 +88,7 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame) -> DataFrame:
         F.when(valid, p["volume"]).alias("volume"),
         F.when(valid, F.col("_inst.name")).alias("name"),
         reason.alias("reject_reason"),
+        *keep,
     )
     return distinct_records(classified)
 
@@ -96,7 +98,7 @@ def split_invalid_trades(classified: DataFrame) -> DataFrame:
     return classified.select(*RECORD_ID, "timestamp", "symbol", "price", "volume", "reject_reason")
 
 
-def clean_trades(classified: DataFrame) -> DataFrame:
+def clean_trades(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The landed trades table: valid records with their request headers as text."""
     return classified.where(F.col("reject_reason").isNull()).select(
         *RECORD_ID,
@@ -107,13 +109,14 @@ def clean_trades(classified: DataFrame) -> DataFrame:
         "volume",
         first_header(CORRELATION_HEADER).alias("correlation_id"),
         first_header(REPLY_TOPIC_HEADER).alias("reply_topic"),
+        *keep,
     )
 
 
-def quarantine(classified: DataFrame) -> DataFrame:
+def quarantine(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected records with their reason, raw bytes and position."""
     return classified.where(F.col("reject_reason").isNotNull()).select(
-        *RECORD_ID, "timestamp", "reject_reason", "key", "value", "headers"
+        *RECORD_ID, "timestamp", "reject_reason", "key", "value", "headers", *keep
     )
 
 

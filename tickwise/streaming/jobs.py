@@ -18,6 +18,7 @@ from tickwise.operators import boards, changelogs, dimensions, feeds, indexes, m
 from tickwise.plans import inputs
 from tickwise.plans import jobs as plan_jobs
 from tickwise.schemas import INDEX_FEED, LOG, MARKET_CAP_FEED, RECORD_ID
+from tickwise.sources.logs import distinct_records, read_log_stream
 from tickwise.sources.tables import table_path
 from tickwise.streaming.runner import (
     BATCH,
@@ -26,6 +27,7 @@ from tickwise.streaming.runner import (
     last_per_key,
     read_sink,
     run_available,
+    without_landed,
     write_batch,
 )
 
@@ -53,6 +55,18 @@ def _drop_batch(df: DataFrame) -> DataFrame:
     return df.drop(BATCH)
 
 
+def land_trade_batch(
+    batch: DataFrame, batch_id: int, instruments: DataFrame, out: str, keep: tuple[str, ...] = ()
+) -> None:
+    """Add a micro-batch's new records to the clean trades and the quarantine in ``out``."""
+    sinks = [f"{out}/clean", f"{out}/quarantine"]
+    new = without_landed(batch, sinks, batch_id)
+    classified = trades.classify_trades(new, instruments, keep).persist()
+    write_batch(trades.clean_trades(classified, keep), sinks[0], batch_id)
+    write_batch(trades.quarantine(classified, keep), sinks[1], batch_id)
+    classified.unpersist()
+
+
 def land_trades(spark: SparkSession, data_dir: str, name: str | None = None) -> str:
     """Land the trade log as clean trades and a quarantine; return the job folder."""
     job = name or _name("trade_landing", data_dir)
@@ -60,11 +74,9 @@ def land_trades(spark: SparkSession, data_dir: str, name: str | None = None) ->
     instruments = inputs.instruments(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = trades.classify_trades(batch, instruments)
-        write_batch(trades.clean_trades(classified), f"{out}/clean", batch_id)
-        write_batch(trades.quarantine(classified), f"{out}/quarantine", batch_id)
+        land_trade_batch(batch, batch_id, instruments, out)
 
-    run_available(deduplicated_log(spark, table_path(data_dir, "trade_log")), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, "trade_log")), job, handle)
     return out
 
 
@@ -80,11 +92,11 @@ def land_shares(spark: SparkSession, data_dir: str) -> str:
     out = job_dir(spark, job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingested = shares.ingest_shares(batch)
+        ingested = shares.ingest_shares(without_landed(batch, [f"{out}/shares", f"{out}/quarantine"], batch_id))
         write_batch(shares.shares_table(ingested), f"{out}/shares", batch_id)
         write_batch(shares.shares_quarantine(ingested), f"{out}/quarantine", batch_id)
 
-    run_available(deduplicated_log(spark, table_path(data_dir, "share_log")), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, "share_log")), job, handle)
     return out
 
 
@@ -99,9 +111,10 @@ def land_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     out = job_dir(spark, job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/records", batch_id)
+        new = without_landed(batch, [f"{out}/records"], batch_id)
+        write_batch(distinct_records(new), f"{out}/records", batch_id)
 
-    run_available(deduplicated_log(spark, table_path(data_dir, table)), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, table)), job, handle)
     return _drop_batch(read_sink(spark, f"{out}/records", LOG_DDL))
 
 

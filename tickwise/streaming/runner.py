@@ -1,8 +1,7 @@
 """Running a stream to completion with exactly-once, resumable sinks.
 
 Every streaming job here has the same shape: a log read as a stream with its
-declared schema, stateful de-duplication of redelivered records, then a
-``foreachBatch`` writer that puts each micro-batch's output in its own
+declared schema, redelivered records dropped, then a ``foreachBatch`` writer that puts each micro-batch's output in its own
 ``batch_id=N`` folder with overwrite.  A batch replayed after a restart
 rewrites the same folder, so the sink holds each batch once; the checkpoint
 under the job's folder records which batches are committed.
@@ -31,6 +30,20 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}"
 
 
+def progress_name(spark: SparkSession, name: str) -> str:
+    """The name under which a stream keeps its progress since its last reset."""
+    resets = read_sink(spark, f"{job_dir(spark, name)}/resets", "id bigint").count()
+    return f"{name}/start-{resets}"
+
+
+def reset(spark: SparkSession, name: str) -> None:
+    """Let the named stream begin anew: its next run reads the log from the start.
+
+    Earlier progress and results stay in their own folder and are not read again.
+    """
+    spark.range(1).coalesce(1).write.mode("append").parquet(f"{job_dir(spark, name)}/resets")
+
+
 def deduplicated_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed log as a stream, each record position once across batches and restarts."""
     return read_log_stream(spark, path, max_files_per_trigger).dropDuplicates(RECORD_ID)
@@ -41,6 +54,24 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
 
 
+def without_landed(batch: DataFrame, sinks: list[str], batch_id: int) -> DataFrame:
+    """The records of a micro-batch that no earlier batch has put into ``sinks``.
+
+    The landed tables themselves are the memory of what was seen, so the stream
+    keeps no state that grows with the log.  Only files whose offsets overlap
+    the batch's are read, and of those only the position columns.
+    """
+    if batch_id == 0:
+        return batch
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    for sink in sinks:
+        landed = read_sink(spark, sink, "topic string, partition int, offset bigint")
+        seen = landed.where((F.col(BATCH) < batch_id) & F.col("offset").between(F.lit(low), F.lit(high)))
+        batch = batch.join(seen.select(*RECORD_ID), RECORD_ID, "left_anti")
+    return batch
+
+
 def run_available(
     stream: DataFrame,
     name: str,
