@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -52,6 +53,20 @@ def test_same_time_and_due_time_edges(spark):
     assert got == sequential_throttle(comps, 10_000_000)
 
 
+def test_holds_cross_blocks_of_time(spark, monkeypatch):
+    # Made-up rows: blocks as short as two limits, busy and silent stretches, many equal times.
+    monkeypatch.setattr(throttle, "BLOCK_LIMITS", 2)
+    random = np.random.default_rng(3)
+    gaps = random.choice([0, 0, 1, 300, 900, 1000, 1001, 2500, 9000], 1500)
+    rows = [(int(random.integers(2)), i, int(ms), "ABCDE"[random.integers(5)]) for i, ms in enumerate(gaps.cumsum())]
+    valid = _trades(spark, rows)
+    members = spark.createDataFrame([("IX", s) for s in "ABCD"] + [("IY", s) for s in "AE"], "index_name string, symbol string")
+    got = [tuple(r) for r in throttle.throttle_updates(valid, members, 1).select(
+        "index_name", "topic", "partition", "offset", "released_symbol").collect()]
+    assert set(got) == sequential_throttle(valid.join(members, "symbol").toPandas(), 1_000_000)
+    assert len(got) == len(set(got))
+
+
 def test_matches_sequential_walk_on_small_tables(spark, small_dir):
     got = batch.throttle_updates(spark, small_dir).toPandas()
     comps = batch.index_components(spark, small_dir).toPandas()
