@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from tickwise.plans import batch
+from tickwise.plans import batch, jobs
+from tickwise.schemas import MARKET_CAP_FEED, MAX_PRICE_FEED
 from tickwise.streaming import jobs as streams
 
 
@@ -38,3 +39,15 @@ def test_receiver_stream_answers_each_request_once(spark, small_dir):
     got = streams.receiver_stream_job(spark, small_dir)
     assert got.groupBy("src_partition", "src_offset").count().where(F.col("count") > 1).count() == 0
     assert _same(got, batch.acknowledge_trades(spark, small_dir))
+
+
+def test_streamed_index_levels_equal_batch(spark, small_dir):
+    assert _same(streams.stream_index_level(spark, small_dir), jobs.index_job(spark, small_dir))
+
+
+def test_fanout_holds_the_last_value_of_each_feed(spark, small_dir):
+    got = {(r.feed, r.key): r.value for r in streams.stream_fanout(spark, small_dir).collect()}
+    stats = batch.symbol_snapshot(spark, small_dir).collect()
+    assert {k: v for (feed, k), v in got.items() if feed == MAX_PRICE_FEED} == {r.symbol: float(r.max_price) for r in stats}
+    caps = {r.symbol: r.market_cap for r in batch.market_cap(spark, small_dir).collect()}
+    assert {k: v for (feed, k), v in got.items() if feed == MARKET_CAP_FEED} == caps

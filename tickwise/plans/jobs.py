@@ -2,9 +2,10 @@
 receiver, the request round trip and the latest-value table merge.
 
 Each job function takes ``(spark, data_dir)`` and returns its main output as
-a DataFrame, so it can be inspected, tested or chained.  The ``write_*``
-helpers put those outputs into log folders (one sub-folder per topic or
-destination, Kafka's column layout) under a folder the caller names.
+a DataFrame, so it can be inspected, tested or chained.  Jobs that publish
+write their logs (one sub-folder per topic or destination, Kafka's column
+layout) and quarantines into ``out_dir``, a new folder that is by default one
+under the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import encode_float64_be, utf8
 from tickwise.operators import changelogs, dimensions, feeds, indexes, submissions, throttle, trades
-from tickwise.plans import inputs
+from tickwise.plans import inputs, landing
 from tickwise.schemas import (
     INDEX_FEED,
     MARKET_CAP_FEED,
@@ -24,6 +25,7 @@ from tickwise.schemas import (
     TOTAL_FEED,
     WORTH_FEED,
 )
+from tickwise.session import materialize, new_run_dir
 
 FEED_COLUMNS = ["feed", "key", "topic", "partition", "offset", "timestamp", "value"]
 
@@ -65,63 +67,71 @@ def feed_records(updates: DataFrame) -> DataFrame:
     )
 
 
-def write_log(records: DataFrame, path: str, by: str = "topic", sort_cols: list[str] | None = None) -> None:
+def write_log(
+    records: DataFrame, path: str, by: str = "topic", sort_cols: list[str] | None = None, mode: str = "error"
+) -> None:
     """Write records as one sub-folder per topic (or destination), sorted within files.
 
     Each output file is sorted by ``sort_cols`` (default: timestamp and source
     position), and files hold consecutive ranges, so a reader replays a key's
-    updates in log order while no task writes a whole busy topic.  The write
-    overwrites ``path`` as a whole, so a retried job leaves one copy.
+    updates in log order while no task writes a whole busy topic.
     """
     order = sort_cols or ["timestamp", "src_partition", "src_offset"]
-    records.repartitionByRange(by, *order).sortWithinPartitions(by, *order).write.mode("overwrite").partitionBy(by).parquet(path)
+    records.repartitionByRange(by, *order).sortWithinPartitions(by, *order).write.mode(mode).partitionBy(by).parquet(path)
 
 
-def aggregator_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aggregation topology over the whole trade and share logs."""
-    return aggregator_updates(inputs.valid_once(spark, data_dir), inputs.shares(spark, data_dir)).select(*FEED_COLUMNS)
+def publish(updates: DataFrame, out_dir: str, value: str = "value") -> DataFrame:
+    """Write updates as the table ``updates`` and, per feed, as a log under ``feeds``; return the table."""
+    updates.write.parquet(f"{out_dir}/updates")
+    written = updates.sparkSession.read.schema(updates.schema).parquet(f"{out_dir}/updates")
+    write_log(feed_records(written.withColumn("value", F.col(value))), f"{out_dir}/feeds")
+    return written
 
 
-def run_aggregator_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Land trades and shares with quarantines and publish the five feeds as logs."""
-    from tickwise.operators.shares import ingest_shares, shares_quarantine
-    from tickwise.operators.trades import quarantine
-
-    quarantine(inputs.classified(spark, data_dir)).write.mode("overwrite").parquet(f"{out_dir}/trade_quarantine")
-    shares_quarantine(ingest_shares(inputs.share_log(spark, data_dir))).write.mode("overwrite").parquet(
-        f"{out_dir}/share_quarantine"
-    )
-    write_log(feed_records(aggregator_job(spark, data_dir)), f"{out_dir}/feeds")
+def aggregator_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The aggregation topology: land trades and shares, publish the five feeds, return every update."""
+    out = out_dir or new_run_dir(spark, "aggregator")
+    updates = aggregator_updates(landing.land_trades(spark, data_dir, out), landing.land_shares(spark, data_dir, out))
+    return publish(updates.select(*FEED_COLUMNS), out)
 
 
-def index_job(spark: SparkSession, data_dir: str, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS) -> DataFrame:
-    """The index topology: the current level of an index at each throttle release."""
-    valid = inputs.valid_once(spark, data_dir)
+def index_updates(
+    spark: SparkSession, data_dir: str, valid: DataFrame, limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS
+) -> DataFrame:
+    """The current level of an index at each throttle release."""
     constituents = dimensions.index_constituents(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
     releases = throttle.throttle_releases(valid, constituents, limit_seconds)
     levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))
     return throttle.index_publications(releases, levels, INDEX_FEED)
 
 
-def run_index_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Publish the index job's levels as the index log, keyed by index name."""
-    pubs = index_job(spark, data_dir).select("feed", "key", *RECORD_ID, "timestamp", F.col("level").alias("value"))
-    write_log(feed_records(pubs), f"{out_dir}/feeds")
-
+def index_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS,
+) -> DataFrame:
+    """The index topology: judge the definitions, publish levels as the index log, return every update."""
+    out = out_dir or new_run_dir(spark, "index")
+    report = dimensions.index_definition_report(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
+    report.write.parquet(f"{out}/index_definitions")
+    valid = inputs.valid_once(spark, data_dir)
+    return publish(index_updates(spark, data_dir, valid, limit_seconds), out, value="level")
 
-def receiver_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade receiver's acknowledgements, one per distinct valid request."""
-    return submissions.acknowledge_trades(inputs.classified(spark, data_dir))
 
+def receiver_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The trade receiver: forward each distinct valid request to its company's log and answer it.
 
-def run_receiver_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Forward requests per destination, write replies and quarantine invalid requests."""
-    classified = inputs.classified(spark, data_dir)
-    routed = submissions.route_trades(classified)
-    write_log(routed, f"{out_dir}/forwarded", by="destination", sort_cols=["src_partition", "src_offset"])
+    Invalid requests go to ``request_quarantine``.  Returns the answers.
+    """
+    out = out_dir or new_run_dir(spark, "receiver")
+    classified = materialize(inputs.classified(spark, data_dir))
+    position = ["src_partition", "src_offset"]
+    write_log(submissions.route_trades(classified), f"{out}/forwarded", by="destination", sort_cols=position)
     replies = submissions.acknowledge_trades(classified)
-    write_log(replies, f"{out_dir}/replies", sort_cols=["src_partition", "src_offset"])
-    submissions.invalid_requests(classified).write.mode("overwrite").parquet(f"{out_dir}/request_quarantine")
+    write_log(replies, f"{out}/replies", sort_cols=position)
+    submissions.invalid_requests(classified).write.parquet(f"{out}/request_quarantine")
+    return replies
 
 
 def request_roundtrip_job(

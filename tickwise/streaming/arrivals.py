@@ -115,7 +115,7 @@ def update_symbols(landed: DataFrame, out: str, batch_id: int) -> None:
         F.lit(MIN_PRICE_FEED), F.col("low").cast("double"),
     )
     feeds = written.select(F.explode(values).alias("feed", "value"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp")
-    write_log(feed_records(feeds), f"{out}/feeds/{BATCH}={batch_id}")
+    write_log(feed_records(feeds), f"{out}/feeds/{BATCH}={batch_id}", mode="overwrite")
     traded = landed.select("symbol", worth_decimal().alias("worth"), F.col("price").alias("high"), F.col("price").alias("low"))
     totals = traded.unionByName(before).groupBy("symbol").agg(
         F.sum("worth").cast("decimal(38,2)").alias("worth"), F.max("high").alias("high"), F.min("low").alias("low")

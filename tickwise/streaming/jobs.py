@@ -14,10 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import boards, changelogs, dimensions, feeds, indexes, metrics, shares, submissions, throttle, trades
+from tickwise.operators import boards, changelogs, feeds, metrics, shares, submissions, trades
 from tickwise.plans import inputs
 from tickwise.plans import jobs as plan_jobs
-from tickwise.schemas import INDEX_FEED, LOG, MARKET_CAP_FEED, RECORD_ID
+from tickwise.schemas import LOG, MARKET_CAP_FEED, RECORD_ID
+from tickwise.session import new_run_dir
 from tickwise.sources.logs import distinct_records, read_log_stream
 from tickwise.sources.tables import table_path
 from tickwise.streaming.runner import (
@@ -135,6 +136,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five aggregation feeds from one run over the streamed trade and share logs:
     the last value published per feed and key (a trailing market-cap delete removes it)."""
     updates = plan_jobs.aggregator_updates(_landed_valid(spark, data_dir), _landed_shares(spark, data_dir))
+    updates = plan_jobs.publish(updates, new_run_dir(spark, "fanout"))
     last = updates.groupBy("feed", "key").agg(
         F.max_by("value", F.struct("timestamp", "topic", "partition", "offset")).alias("value")
     )
@@ -143,11 +145,8 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_index_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttled index levels for every index over the streamed trade log."""
-    valid = _landed_valid(spark, data_dir)
-    constituents = dimensions.index_constituents(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
-    releases = throttle.throttle_releases(valid, constituents)
-    levels = indexes.index_level_updates(valid, constituents, dimensions.index_divisor(constituents))
-    return throttle.index_publications(releases, levels, INDEX_FEED)
+    updates = plan_jobs.index_updates(spark, data_dir, _landed_valid(spark, data_dir))
+    return plan_jobs.publish(updates, new_run_dir(spark, "index-levels"), value="level")
 
 
 def stream_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
