@@ -65,8 +65,6 @@ def distinct_records(log: DataFrame) -> DataFrame:
     identical rows.  The aggregate combines copies map-side before the
     shuffle, so a heavily redelivered position never reaches one task whole.
     """
-    if log.isStreaming:
-        return log.dropDuplicates(RECORD_ID)
     others = [c for c in log.columns if c not in RECORD_ID]
     return log.groupBy(*RECORD_ID).agg(*(F.first(c).alias(c) for c in others)).select(*log.columns)
 

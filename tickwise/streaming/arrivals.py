@@ -19,11 +19,10 @@ from tickwise.operators.trades import worth_decimal
 from tickwise.plans import inputs
 from tickwise.plans.jobs import feed_records, write_log
 from tickwise.schemas import LOG, LOG_ORDER, MAX_PRICE_FEED, MIN_PRICE_FEED, RECORD_ID, WORTH_FEED
-from tickwise.streaming.jobs import CLEAN_TRADES, land_trade_batch
+from tickwise.streaming.jobs import CLEAN_TRADES, add_to_totals, land_trade_batch, totals_before
 from tickwise.streaming.runner import BATCH, job_dir, progress_name, read_sink, reset, run_available, write_batch
 
 LANDINGS = ("trade_log", "trade_arrivals_1", "trade_arrivals_2", "trade_arrivals_3", "trade_arrivals_4")
-TOTALS = "symbol string, worth decimal(38,2), high decimal(18,2), low decimal(18,2)"
 UPDATES = (
     "landing int, topic string, partition int, offset bigint, timestamp timestamp, symbol string, "
     "running_worth double, high decimal(18,2), low decimal(18,2)"
@@ -91,7 +90,7 @@ def update_symbols(landed: DataFrame, out: str, batch_id: int) -> None:
     own, one row per ticker, so no earlier trade is read again.
     """
     spark = landed.sparkSession
-    before = spark.read.schema(TOTALS).parquet(f"{out}/totals/{BATCH}={batch_id - 1}") if batch_id else spark.createDataFrame([], TOTALS)
+    before = totals_before(spark, out, batch_id)
     carried = before.select("symbol", F.struct("worth", "high", "low").alias("_before"))
     scans = [
         Scan("_worth", "sum", worth_decimal()),
@@ -116,11 +115,7 @@ def update_symbols(landed: DataFrame, out: str, batch_id: int) -> None:
     )
     feeds = written.select(F.explode(values).alias("feed", "value"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp")
     write_log(feed_records(feeds), f"{out}/feeds/{BATCH}={batch_id}", mode="overwrite")
-    traded = landed.select("symbol", worth_decimal().alias("worth"), F.col("price").alias("high"), F.col("price").alias("low"))
-    totals = traded.unionByName(before).groupBy("symbol").agg(
-        F.sum("worth").cast("decimal(38,2)").alias("worth"), F.max("high").alias("high"), F.min("low").alias("low")
-    )
-    write_batch(totals, f"{out}/totals", batch_id)
+    add_to_totals(landed, out, batch_id)
 
 
 def symbol_updates(spark: SparkSession, data_dir: str) -> DataFrame:

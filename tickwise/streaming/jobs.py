@@ -23,11 +23,11 @@ from tickwise.sources.logs import distinct_records, read_log_stream
 from tickwise.sources.tables import table_path
 from tickwise.streaming.runner import (
     BATCH,
-    deduplicated_log,
     job_dir,
     last_per_key,
     read_sink,
     run_available,
+    unseen,
     without_landed,
     write_batch,
 )
@@ -40,7 +40,7 @@ SHARES = "topic string, partition int, offset bigint, timestamp timestamp, symbo
 FEED = "feed string, partition int, offset bigint, timestamp timestamp, key string, value double"
 LATEST = "feed string, key string, value double, timestamp timestamp, partition int, offset bigint"
 TAP = "feed string, partition int, offset bigint, line string"
-STATS = "symbol string, total_worth double, max_price decimal(18,2), min_price decimal(18,2)"
+TOTALS = "symbol string, worth decimal(38,2), high decimal(18,2), low decimal(18,2)"
 LOG_DDL = LOG.simpleString()[len("struct<"):-1].replace(":", " ")
 REPLIES = (
     "src_partition int, src_offset bigint, topic string, key binary, body string, "
@@ -93,9 +93,11 @@ def land_shares(spark: SparkSession, data_dir: str) -> str:
     out = job_dir(spark, job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingested = shares.ingest_shares(without_landed(batch, [f"{out}/shares", f"{out}/quarantine"], batch_id))
+        new = without_landed(batch, [f"{out}/shares", f"{out}/quarantine"], batch_id)
+        ingested = shares.ingest_shares(new).persist()
         write_batch(shares.shares_table(ingested), f"{out}/shares", batch_id)
         write_batch(shares.shares_quarantine(ingested), f"{out}/quarantine", batch_id)
+        ingested.unpersist()
 
     run_available(read_log_stream(spark, table_path(data_dir, "share_log")), job, handle)
     return out
@@ -162,7 +164,7 @@ def land_feed(spark: SparkSession, data_dir: str) -> str:
     out = job_dir(spark, job)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingested = feeds.ingest_feed(batch)
+        ingested = feeds.ingest_feed(unseen(batch, out, batch_id)).persist()
         table = feeds.feed_table(ingested)
         write_batch(table, f"{out}/feed", batch_id)
         write_batch(feeds.feed_quarantine(ingested), f"{out}/quarantine", batch_id)
@@ -175,8 +177,9 @@ def land_feed(spark: SparkSession, data_dir: str) -> str:
         write_batch(last.select("feed", "key", "_r.value", "_r.timestamp", "_r.partition", "_r.offset"),
                     f"{out}/last", batch_id)
         write_batch(boards.feed_tap(table).select("feed", "partition", "offset", "line"), f"{out}/tap", batch_id)
+        ingested.unpersist()
 
-    run_available(deduplicated_log(spark, table_path(data_dir, "feed_log")), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, "feed_log")), job, handle)
     return out
 
 
@@ -214,26 +217,39 @@ def board_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return board
 
 
-def run_symbol_stats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Worth, high and low per ticker as a streaming aggregation in update mode.
+def totals_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Worth, high and low per ticker after the previous batch."""
+    if batch_id == 0:
+        return spark.createDataFrame([], TOTALS)
+    return spark.read.schema(TOTALS).parquet(f"{out}/totals/{BATCH}={batch_id - 1}")
 
-    Each micro-batch writes the tickers it changed with their running values;
-    the final row of a ticker is the one from its latest batch.
-    """
-    out = job_dir(spark, name)
-    valid = trades.valid_trades(
-        trades.classify_trades(deduplicated_log(spark, table_path(data_dir, "trade_log")), inputs.instruments(spark, data_dir))
-    )
-    running = valid.groupBy("symbol").agg(
-        F.sum(trades.worth_decimal()).alias("_worth"), F.max("price").alias("max_price"), F.min("price").alias("min_price")
+
+def add_to_totals(valid: DataFrame, out: str, batch_id: int) -> None:
+    """Store the tickers' totals after a batch: one row per ticker, however long the log is."""
+    price = F.col("price")
+    traded = valid.select("symbol", trades.worth_decimal().alias("worth"), price.alias("high"), price.alias("low"))
+    totals = traded.unionByName(totals_before(valid.sparkSession, out, batch_id)).groupBy("symbol").agg(
+        F.sum("worth").cast("decimal(38,2)").alias("worth"), F.max("high").alias("high"), F.min("low").alias("low")
     )
+    write_batch(totals, f"{out}/totals", batch_id)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("symbol", F.col("_worth").cast("double").alias("total_worth"), "max_price", "min_price")
-        write_batch(rows, f"{out}/stats", batch_id)
 
-    run_available(running, name, handle, output_mode="update")
-    return last_per_key(read_sink(spark, f"{out}/stats", STATS), ["symbol"])
+def run_symbol_stats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Worth, high and low per ticker; each micro-batch adds its new trades to the stored totals."""
+    out = job_dir(spark, name)
+    instruments = inputs.instruments(spark, data_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = trades.classify_trades(unseen(batch, out, batch_id), instruments)
+        add_to_totals(trades.valid_trades(classified), out, batch_id)
+
+    run_available(read_log_stream(spark, table_path(data_dir, "trade_log")), name, handle)
+    return last_per_key(read_sink(spark, f"{out}/totals", TOTALS), ["symbol"]).select(
+        "symbol",
+        F.col("worth").cast("double").alias("total_worth"),
+        F.col("high").alias("max_price"),
+        F.col("low").alias("min_price"),
+    )
 
 
 def stream_symbol_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,12 +287,13 @@ def receiver_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     instruments = inputs.instruments(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = trades.classify_trades(batch, instruments)
+        classified = trades.classify_trades(unseen(batch, out, batch_id), instruments).persist()
         write_batch(submissions.acknowledge_trades(classified), f"{out}/replies", batch_id)
         write_batch(submissions.route_trades(classified), f"{out}/forwarded", batch_id)
         write_batch(submissions.invalid_requests(classified), f"{out}/quarantine", batch_id)
+        classified.unpersist()
 
-    run_available(deduplicated_log(spark, table_path(data_dir, "trade_log")), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, "trade_log")), job, handle)
     return _drop_batch(read_sink(spark, f"{out}/replies", REPLIES))
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tickwise.schemas import RECORD_ID
 from tickwise.session import shared_dir
-from tickwise.sources.logs import read_log_stream
 
 BATCH = "batch_id"
 
@@ -44,11 +43,6 @@ def reset(spark: SparkSession, name: str) -> None:
     spark.range(1).coalesce(1).write.mode("append").parquet(f"{job_dir(spark, name)}/resets")
 
 
-def deduplicated_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed log as a stream, each record position once across batches and restarts."""
-    return read_log_stream(spark, path, max_files_per_trigger).dropDuplicates(RECORD_ID)
-
-
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``sink/batch_id=N``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
@@ -72,6 +66,16 @@ def without_landed(batch: DataFrame, sinks: list[str], batch_id: int) -> DataFra
     return batch
 
 
+def unseen(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The records of a micro-batch that no earlier batch had, for jobs whose sinks don't hold every position.
+
+    The positions are kept as a table of their own in ``out``, not as state of the stream.
+    """
+    new = without_landed(batch, [f"{out}/positions"], batch_id)
+    write_batch(new.select(*RECORD_ID).distinct(), f"{out}/positions", batch_id)
+    return new
+
+
 def run_available(
     stream: DataFrame,
     name: str,
