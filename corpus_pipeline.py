@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.llm import exact_dedup, near_dedup, packing, quality, suffix_dedup
 from tickwise.llm.scratch import stored
 
+# Passages of more than 50 words count as long.
+PASSAGE_WORDS = 51
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -30,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
-    return suffix_dedup.without_repeats(docs)
+    return suffix_dedup.without_repeats(docs, words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,3 +120,26 @@ def test_repeated_passages(make_docs, odd_docs, no_docs, monkeypatch, limit):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept_bytes)) for r in found} == expected
     assert suffix_dedup.remove_repeats(no_docs).count() == 0
     assert suffix_dedup.without_repeats(odd_docs).count() == odd_docs.count()
+
+
+@pytest.mark.parametrize("limit", [2_000, 3])
+def test_repeated_runs_of_words(make_docs, monkeypatch, limit):
+    """Runs of more than 50 short words go from all documents, runs of 50 stay."""
+    monkeypatch.setattr(suffix_dedup, "SORTED_CONTEXTS", limit)
+    random.seed(4)
+    passages = [[f"p{random.randint(0, 999)}" for _ in range(n)] for n in (50, 51, 52, 60, 75)]
+    docs = []
+    for i in range(40):
+        words = [f"{i}a{k}" for k in range(random.randint(1, 30))]
+        for passage in random.choices(passages, k=random.randint(0, 3)):
+            words += passage[random.randint(0, 12) :] + [f"{i}b{len(words)}"]
+        docs.append(words)
+    often = collections.Counter(tuple(d[p : p + 51]) for d in docs for p in range(len(d) - 50))
+    expected = []
+    for d in docs:
+        gone = {p + k for p in range(len(d) - 50) if often[tuple(d[p : p + 51])] > 1 for k in range(51)}
+        expected.append([w for p, w in enumerate(d) if p not in gone])
+    assert expected != docs
+    texts = ["".join(w + random.choice([" ", "\n", "  "]) for w in d) for d in docs]
+    found = suffix_dedup.without_repeats(make_docs(list(enumerate(texts))), words=51).collect()
+    assert {r.doc_id: r.text.split() for r in found} == dict(enumerate(expected))

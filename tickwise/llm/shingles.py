@@ -42,8 +42,8 @@ class Powers:
 POWERS = Powers(BASE)
 
 
-def word_hashes(text: bytes | memoryview) -> np.ndarray:
-    """A hash for each run of bytes that aren't ASCII white space, A-Z read as a-z."""
+def find_words(text: bytes | memoryview) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and a hash for each run of bytes that aren't ASCII white space, A-Z read as a-z."""
     data, at, found = np.frombuffer(text, np.uint8), 0, []
     while at < len(data):
         end = min(len(data), at + BLOCK_BYTES)
@@ -55,9 +55,13 @@ def word_hashes(text: bytes | memoryview) -> np.ndarray:
         starts, ends = edges[::2], edges[1::2]
         up, down = POWERS(len(block) + 1)
         sums = np.concatenate([np.zeros(1, U64), np.cumsum(BYTE_VALUES[block] * up[:-1])])
-        found.append(mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64)))
+        hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
+        found.append((starts + at, ends + at, hashes))
         at = end
-    return np.concatenate(found) if found else np.zeros(0, U64)
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, U64)
+    starts, ends, hashes = (np.concatenate(part) for part in zip(*found, strict=True))
+    return starts, ends, hashes
 
 
 def shingle_set(text: bytes | memoryview) -> np.ndarray:
@@ -65,7 +69,7 @@ def shingle_set(text: bytes | memoryview) -> np.ndarray:
 
     A text of fewer words has one shingle, all of its words; one without words has none.
     """
-    words = word_hashes(text)
+    _, _, words = find_words(text)
     width = min(len(words), SHINGLE_WORDS)
     if not width:
         return words

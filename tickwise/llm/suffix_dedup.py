@@ -1,21 +1,26 @@
 """Remove long passages that occur more than once, by a sparse suffix sort.
 
-A string of ``LENGTH`` bytes is repeated if another suffix of the corpus starts
+A string of a given length is repeated if another suffix of the corpus starts
 with it.  Sorting every suffix is out of reach, so suffixes are sampled by
-their content: of all ``SEED``-byte seeds in a string, the one with the lowest
-hash is its anchor.  Equal strings have their anchors at the same place, and an
-anchor stands for about 150 strings in a row, its context.
+their content: of all seeds in a string, each a quarter of its length, the one
+with the lowest hash is its anchor.  Equal strings have their anchors at the
+same place, and an anchor stands for many strings in a row, its context: about
+150 for strings of 400 bytes.
 
 Anchors whose seed occurs once need no more work, and those whose contexts are
 all equal are repeated in full.  Only the rest, at the ends of passages, is
 sorted: a mergesort of the strings in each group, which compares two suffixes
 by finding their common extension in polynomial prefix hashes by binary search.
-Neighbours that agree on ``LENGTH`` bytes are checked byte by byte.
+Neighbours that agree on the whole length are checked byte by byte.
+
+Passages can be measured in words as well.  Each word then becomes a code of
+``CODE_BYTES`` bytes, and the same search runs over the codes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +30,10 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.near_dedup import groups
 from tickwise.llm.scratch import stored
-from tickwise.llm.shingles import POWERS, U64, mix
+from tickwise.llm.shingles import POWERS, U64, find_words, mix
 
 LENGTH = 400
-SEED = 100
+CODE_BYTES = 4
 BLOCK_BYTES = 1 << 16
 SORTED_CONTEXTS = 2_000
 PLACE = U64((1 << 20) - 1)
@@ -68,32 +73,32 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(lowest[: len(lowest) - rest], lowest[rest:]) if rest else lowest
 
 
-def find_anchors(text: np.ndarray) -> np.ndarray:
-    """Rows of (first, last, at, key, content) that cover all strings of ``LENGTH`` bytes.
+def find_anchors(text: np.ndarray, length: int) -> np.ndarray:
+    """Rows of (first, last, at, key, content) that cover all strings of ``length`` bytes.
 
     The strings that start from ``first`` to ``last`` have their anchor at ``at``.
     """
-    found = []
-    for begin in range(0, len(text) - LENGTH + 1, BLOCK_BYTES):
-        hashes = PrefixHashes(text[begin : begin + BLOCK_BYTES + LENGTH - 1])
-        seeds = np.arange(len(hashes.data) - SEED + 1)
-        keys = mix(hashes.of(seeds, SEED))
-        at = (sliding_minimum(keys & ~PLACE | seeds.astype(U64), LENGTH - SEED + 1) & PLACE).astype(np.int64)
+    found, seed = [], length // 4
+    for begin in range(0, len(text) - length + 1, BLOCK_BYTES):
+        hashes = PrefixHashes(text[begin : begin + BLOCK_BYTES + length - 1])
+        seeds = np.arange(len(hashes.data) - seed + 1)
+        keys = mix(hashes.of(seeds, seed))
+        at = (sliding_minimum(keys & ~PLACE | seeds.astype(U64), length - seed + 1) & PLACE).astype(np.int64)
         first = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
         last = np.concatenate([first[1:] - 1, [len(at) - 1]])
         at = at[first]
         shape = ((at - first) << 20 | (last - first)).astype(U64)
-        content = mix(hashes.of(first, last - first + LENGTH) + mix(shape + U64(1)))
+        content = mix(hashes.of(first, last - first + length) + mix(shape + U64(1)))
         found.append(np.stack([first + begin, last + begin, at + begin, keys[at].view(np.int64), content.view(np.int64)], axis=1))
     return np.concatenate(found) if found else np.zeros((0, 5), np.int64)
 
 
-def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def anchor_rows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "first", "last", "at", "key", "content"]
     for batch in batches:
         ids, tables, rows = batch.column(0).to_numpy(), [], 0
         for i, text in enumerate(batch.column(1)):
-            table = find_anchors(np.frombuffer(text.as_buffer(), np.uint8))
+            table = find_anchors(np.frombuffer(text.as_buffer(), np.uint8), length)
             if len(table):
                 tables.append(np.column_stack([np.full(len(table), ids[i]), table]))
                 rows += len(table)
@@ -102,8 +107,8 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tables, rows = [], 0
 
 
-def merge_sort(hashes: PrefixHashes, start: np.ndarray, segment: np.ndarray) -> np.ndarray:
-    """Order the suffixes at ``start`` inside each segment (sorted numbers); returns the permutation.
+def merge_sort(hashes: PrefixHashes, start: np.ndarray, segment: np.ndarray, most: int) -> np.ndarray:
+    """Order the suffixes at ``start`` by ``most`` bytes inside each segment (sorted numbers); returns the permutation.
 
     Runs double in length.  Every suffix finds its new place by a binary search
     in the run beside its own, and all of them search at once.
@@ -120,11 +125,11 @@ def merge_sort(hashes: PrefixHashes, start: np.ndarray, segment: np.ndarray) ->
         while len(open_ := np.flatnonzero(low < high)):
             middle = (low[open_] + high[open_]) // 2
             mine, other = start[order[open_]], start[order[origin[open_] + beside[open_] + middle]]
-            common = hashes.common(mine, other, LENGTH)
-            within = np.minimum(common, LENGTH - 1)
+            common = hashes.common(mine, other, most)
+            within = np.minimum(common, most - 1)
             a, b = hashes.data[mine + within].astype(np.int16), hashes.data[other + within].astype(np.int16)
             # Equal suffixes keep their order: those of the left run go first.
-            after = np.where(common == LENGTH, right[open_] == 1, b < a)
+            after = np.where(common == most, right[open_] == 1, b < a)
             low[open_] = np.where(after, middle + 1, low[open_])
             high[open_] = np.where(after, high[open_], middle)
         place = origin + inside - inside % width - right * width + inside % width + low
@@ -133,7 +138,9 @@ def merge_sort(hashes: PrefixHashes, start: np.ndarray, segment: np.ndarray) ->
     return order
 
 
-def repeated_strings(data: np.ndarray, begin: np.ndarray, n: np.ndarray, lead: np.ndarray, group: np.ndarray) -> np.ndarray:
+def repeated_strings(
+    data: np.ndarray, begin: np.ndarray, n: np.ndarray, lead: np.ndarray, group: np.ndarray, length: int
+) -> np.ndarray:
     """Which strings of each context also start another suffix of their group.
 
     Context i holds ``n[i]`` strings from ``begin[i]`` on.  Returns one flag per
@@ -151,18 +158,18 @@ def repeated_strings(data: np.ndarray, begin: np.ndarray, n: np.ndarray, lead: n
     flags = np.zeros(len(context), bool)
     if len(start):
         hashes = PrefixHashes(data)
-        order = merge_sort(hashes, start, segment)
+        order = merge_sort(hashes, start, segment, length)
         a, b = start[order[:-1]], start[order[1:]]
-        near = np.flatnonzero((segment[1:] == segment[:-1]) & (hashes.of(a, LENGTH) == hashes.of(b, LENGTH)))
+        near = np.flatnonzero((segment[1:] == segment[:-1]) & (hashes.of(a, length) == hashes.of(b, length)))
         for at in range(0, len(near), 4096):
             pair = near[at : at + 4096]
-            strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
+            strings = np.lib.stride_tricks.sliding_window_view(data, length)
             true = pair[(strings[a[pair]] == strings[b[pair]]).all(axis=1)]
             flags[by_segment[order[true]]] = flags[by_segment[order[true + 1]]] = True
     return flags
 
 
-def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sort_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated stretches of each context, as (key, content, start, end) from the context's first byte."""
     held: list[pa.Table] = []
     size = 0
@@ -171,10 +178,10 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         table = pa.concat_tables(held).combine_chunks()
         parts = [np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("data").combine_chunks()]
         lengths = np.array([len(p) for p in parts])
-        begin, n = np.cumsum(lengths) - lengths, lengths - LENGTH + 1
+        begin, n = np.cumsum(lengths) - lengths, lengths - length + 1
         keys = table.column("key").to_numpy()
         group = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])]).astype(np.int64)
-        flags = repeated_strings(np.concatenate(parts), begin, n, table.column("lead").to_numpy().astype(np.int64), group)
+        flags = repeated_strings(np.concatenate(parts), begin, n, table.column("lead").to_numpy().astype(np.int64), group, length)
         flags |= np.repeat(table.column("copies").to_numpy() > 1, n)
         owner = np.repeat(np.arange(len(n)), n)
         border = np.concatenate([[True], owner[1:] != owner[:-1], [True]])
@@ -186,7 +193,7 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays(
             [
                 table.column("key").combine_chunks().take(rows), table.column("content").combine_chunks().take(rows),
-                pa.array(opens - base), pa.array(closes - base + LENGTH),
+                pa.array(opens - base), pa.array(closes - base + length),
             ],
             ["key", "content", "start", "end"],
         )
@@ -201,34 +208,34 @@ def sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush()
 
 
-def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row with two hashes for every string of every context."""
     names = ["key", "content", "copies", "start", "low", "high"]
     for batch in batches:
         for i in range(batch.num_rows):
             data = np.frombuffer(batch.column("data")[i].as_buffer(), np.uint8)
-            start = np.arange(len(data) - LENGTH + 1)
-            half = LENGTH // 2
+            start = np.arange(len(data) - length + 1)
+            half = length // 2
             hashes = PrefixHashes(data)
-            labels = [mix(hashes.of(start, half)).view(np.int64), mix(hashes.of(start + half, half)).view(np.int64)]
+            labels = [mix(hashes.of(start, half)).view(np.int64), mix(hashes.of(start + half, length - half)).view(np.int64)]
             fixed = [np.full(len(start), batch.column(c)[i].as_py()) for c in names[:3]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*fixed, start, *labels)], names)
 
 
-def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted contexts of each text."""
     for batch in batches:
         for i in range(batch.num_rows):
             text, wanted = batch.column("text")[i].as_buffer(), batch.column("wanted")[i].as_py()
             columns = [[w[c] for w in wanted] for c in ("key", "content", "lead", "copies")]
-            data = [text[w["first"] : w["last"] + LENGTH].to_pybytes() for w in wanted]
+            data = [text[w["first"] : w["last"] + length].to_pybytes() for w in wanted]
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip([*columns, data], types, strict=True)], ["key", "content", "lead", "copies", "data"]
             )
 
 
-def resolve(texts: DataFrame, mixed: DataFrame) -> DataFrame:
+def resolve(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
     """Repeated stretches of the contexts in groups that hold several different ones.
 
     One copy of each context is read from its text.  Groups of up to
@@ -241,17 +248,34 @@ def resolve(texts: DataFrame, mixed: DataFrame) -> DataFrame:
         contexts.select("key", "content", "copies", "one.*")
         .groupBy("id").agg(F.collect_list(F.struct("key", "content", "lead", "copies", "first", "last")).alias("wanted"))
     )
-    cut = stored(texts.join(wanted, "id").select("text", "wanted").mapInArrow(cut_contexts, CONTEXT), "contexts")
+    cut = stored(texts.join(wanted, "id").select("text", "wanted").mapInArrow(partial(cut_contexts, length), CONTEXT), "contexts")
     large = cut.groupBy("key").count().where(F.col("count") > SORTED_CONTEXTS).select("key")
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch = "key long, content long, start long, end long"
     small = cut.join(large, "key", "left_anti").repartition(parts, "key").sortWithinPartitions("key", "content")
     strings = cut.join(large, "key").select(*cut.columns).mapInArrow(
-        list_strings, "key long, content long, copies long, start long, low long, high long"
+        partial(list_strings, length), "key long, content long, copies long, start long, low long, high long"
     )
     often = strings.groupBy("low", "high").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    singly = strings.join(often, ["low", "high"]).select("key", "content", "start", (F.col("start") + LENGTH).alias("end"))
-    return small.mapInArrow(sort_contexts, stretch).unionByName(singly)
+    singly = strings.join(often, ["low", "high"]).select("key", "content", "start", (F.col("start") + length).alias("end"))
+    return small.mapInArrow(partial(sort_contexts, length), stretch).unionByName(singly)
+
+
+def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the codes of its words, side by side."""
+    for batch in batches:
+        codes = [find_words(text.as_buffer())[2].astype("<u4").tobytes() for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes, pa.binary())], ["id", "text"])
+
+
+def byte_stretches(data: pa.Buffer, stretches: list[dict]) -> list[tuple[int, int]]:
+    """Sorted (start, end) in bytes; stretches of word codes become those of the whole words in them."""
+    found = [(s["start"], s["end"]) for s in stretches if not s["coded"]]
+    if len(found) < len(stretches):
+        starts, ends, _ = find_words(data)
+        coded = [(-(-s["start"] // CODE_BYTES), s["end"] // CODE_BYTES) for s in stretches if s["coded"]]
+        found += [(int(starts[first]), int(ends[after - 1])) for first, after in coded]
+    return sorted(found)
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +284,7 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed, runs, kept = [], [], []
         for text, stretches in zip(batch.column("text"), batch.column("stretches"), strict=True):
             data, pieces, at, gone, n = text.as_buffer(), [], 0, 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in stretches.as_py() or []):
+            for start, end in byte_stretches(data, stretches.as_py() or []):
                 if start > at or n == 0:
                     pieces.append(data[at:start])
                     n, at = n + 1, start
@@ -286,31 +310,20 @@ def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], batch.schema.names[:1] + ["text"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with the repeated passages cut out of ``text``, and ``n_chars``, if there is one, counted anew."""
-    left = remove_repeats(docs).select("doc_id", "kept_bytes").mapInArrow(readable, "doc_id long, text string")
+    left = remove_repeats(docs, words=words).select("doc_id", "kept_bytes").mapInArrow(readable, "doc_id long, text string")
     joined = docs.drop("text").join(left, "doc_id")
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns)
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every document without the bytes of strings of 400 bytes that also start anywhere else.
-
-    All copies of a repeated string go, also those in the same document, and
-    matches never cross documents.  Returns the id column, ``n_bytes``,
-    ``n_removed``, ``n_spans`` (removed runs) and ``kept_bytes``; a cut may fall
-    inside a character.  A null text counts as empty, texts under 400 bytes stay
-    whole.  Ids are unique integers; rows without one are left out, and other
-    columns are ignored.
-    """
-    texts = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text")
-    )
+def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """``id``, ``start`` and ``end`` of stretches that cover every repeated string of ``length`` bytes."""
     anchors = stored(
-        texts.where(F.octet_length("text") >= LENGTH)
-        .mapInArrow(anchor_rows, "id long, first long, last long, at long, key long, content long"),
+        texts.where(F.octet_length("text") >= length)
+        .mapInArrow(partial(anchor_rows, length), "id long, first long, last long, at long, key long, content long"),
         "anchors",
     )
     seeds = (
@@ -322,11 +335,36 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     mixed = repeated.where("mixed")
     shift = lambda c: (F.col("first") + F.col(c)).alias(c)
     stretches: list[Column] = ["id", shift("start"), shift("end")]
-    found = (
-        repeated.where("not mixed").select("id", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-        .unionByName(mixed.join(stored(resolve(texts, mixed), "stretches"), ["key", "content"]).select(*stretches))
-        .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+    return (
+        repeated.where("not mixed").select("id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+        .unionByName(mixed.join(stored(resolve(texts, mixed, length), "stretches"), ["key", "content"]).select(*stretches))
+    )
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, words: int | None = None
+) -> DataFrame:
+    """Every document without the bytes of strings of ``length`` bytes that also start anywhere else.
+
+    With ``words``, runs of that many words that occur again go too, however
+    short they are in bytes.  Words stand between ASCII white space, of which
+    the amount and kind don't count, and A-Z equal a-z.
+
+    All copies of a repeated string go, also those in the same document, and
+    matches never cross documents.  Returns the id column, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (removed runs) and ``kept_bytes``; a cut may fall
+    inside a character.  A null text counts as empty, shorter texts stay whole.
+    Ids are unique integers; rows without one are left out, and other columns
+    are ignored.
+    """
+    texts = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text")
     )
+    found = repeated_stretches(texts, length).withColumn("coded", F.lit(False))
+    if words:
+        codes = texts.mapInArrow(word_codes, "id long, text binary")
+        found = found.unionByName(repeated_stretches(codes, CODE_BYTES * words).withColumn("coded", F.lit(True)))
+    found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end", "coded")).alias("stretches"))
     return (
         texts.join(found, "id", "left")
         .mapInArrow(cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
