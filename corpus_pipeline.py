@@ -12,6 +12,7 @@ from tickwise.llm.scratch import stored
 
 # Passages of more than 50 words count as long.
 PASSAGE_WORDS = 51
+NEAR_PERCENT = 80
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    copies = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti")
 
 

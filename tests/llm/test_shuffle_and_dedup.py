@@ -59,7 +59,8 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(make_docs, odd_docs, no_docs):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates(make_docs, odd_docs, no_docs, percent):
     """A dense family of edited copies, where some pairs are links and some are just not."""
     random.seed(2)
     base = [f"w{random.randint(0, 500)}" for _ in range(200)]
@@ -69,14 +70,17 @@ def test_near_duplicates(make_docs, odd_docs, no_docs):
         for _ in range(random.randint(0, 6)):
             words[random.randrange(200)] = f"v{random.randint(0, 9999)}"
         texts.append(" ".join(words))
+    # Six words replaced far apart in a text of 300: 266 of 326 shingles are shared, 81.6%.
+    words = [f"t{i}" for i in range(300)]
+    texts += [" ".join(words), " ".join(f"s{i}" if i % 50 == 25 else w for i, w in enumerate(words))]
     texts += ["a b", "A  B", "a b c", "", None, " ".join(f"u{i}" for i in range(60))]
     sets, root = [shingle_set(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    found = near_dedup.near_duplicates(make_docs(list(enumerate(texts)))).collect()
+    found = near_dedup.near_duplicates(make_docs(list(enumerate(texts))), percent=percent).collect()
     assert len(found) == len(texts)
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
