@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences.
 
 Each stage works on what the one before it kept, written as Parquet in between.
+Ids of documents may be missing or occur more than once, so the first stage
+gives every row a ``row_key``, by which the later ones tell rows apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm import exact_dedup, near_dedup, packing, quality, suffix_dedup
 from tickwise.llm.scratch import stored
@@ -15,31 +18,39 @@ PASSAGE_WORDS = 51
 NEAR_PERCENT = 80
 
 
+def with_rank(docs: DataFrame) -> DataFrame:
+    """Add ``rank``, unique per row: among copies the lowest stays, which has the smallest id if any has one."""
+    return docs.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.keep_good(docs)
+    """Documents that pass the quality rules, each with a key of its own."""
+    return quality.keep_good(docs).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = exact_dedup.exact_duplicates(with_rank(docs), "rank").where("not kept").select("rank.row_key")
+    return docs.join(copies, "row_key", "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    copies = near_dedup.near_duplicates(docs, percent=NEAR_PERCENT).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    groups = near_dedup.near_duplicates(docs, "row_key", percent=NEAR_PERCENT).select("row_key", "component_id")
+    ranks = with_rank(docs).select("row_key", "rank")
+    kept = groups.join(ranks, "row_key").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return docs.join(kept.select("rank.row_key"), "row_key", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the long passages that occur more than once."""
-    return suffix_dedup.without_repeats(docs, words=PASSAGE_WORDS)
+    return suffix_dedup.without_repeats(docs, "row_key", words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return packing.pack_documents(docs)
+    rows = docs.withColumn("row", F.struct("doc_id", "row_key"))
+    return packing.pack_documents(rows, id_column="row").select("row.*", "*").drop("row")
 
 
 STAGES = [

@@ -310,10 +310,13 @@ def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], batch.schema.names[:1] + ["text"])
 
 
-def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, and ``n_chars``, if there is one, counted anew."""
-    left = remove_repeats(docs, words=words).select("doc_id", "kept_bytes").mapInArrow(readable, "doc_id long, text string")
-    joined = docs.drop("text").join(left, "doc_id")
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", words: int | None = None) -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``, and ``n_chars``, if there is one, counted anew.
+
+    As in ``remove_repeats``, ids are unique integers, and rows without one are left out.
+    """
+    left = remove_repeats(docs, id_column, words=words).select(id_column, "kept_bytes")
+    joined = docs.drop("text").join(left.mapInArrow(readable, f"`{id_column}` long, text string"), id_column)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns)
