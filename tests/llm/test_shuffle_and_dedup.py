@@ -4,11 +4,12 @@ import collections
 import hashlib
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.llm import exact_dedup, near_dedup, sharding, suffix_dedup
+from tickwise.llm import exact_dedup, near_dedup, queries, sharding, suffix_dedup
 from tickwise.llm.components import connected_components
 
 WHITE = re.compile("[\x20\x09-\x0d]+")
@@ -37,6 +38,16 @@ def test_odd_rows_are_sharded(odd_docs, no_docs):
     assert sharding.shard(no_docs, 4).count() == 0
 
 
+def test_documents_are_sharded_with_their_texts(spark, odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    moved, shard = [], sharding.shard
+    monkeypatch.setattr(sharding, "shard", lambda rows, n: moved.append(shard(rows, n)) or moved[0])
+    found = {r.doc_id: (r.size, r.text_crc32) for r in queries.shard_documents(spark, str(tmp_path)).collect()}
+    texts = {r.doc_id: (r.text or "").encode() for r in moved[0].select("doc_id", "text").collect()}
+    assert found == {i: (len(text) + 8, zlib.crc32(text)) for i, text in texts.items()}
+    assert len(found) == odd_docs.count()
+
+
 def test_exact_duplicates(make_docs, odd_docs, no_docs):
     random.seed(1)
     texts = ["".join(random.choices("ab \n\t é", k=random.randint(0, 5))) for _ in range(400)] + [None]

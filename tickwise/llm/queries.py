@@ -19,13 +19,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of 24 shards, so that training reads a uniform shuffle."""
     text = F.coalesce("text", F.lit(""))
-    rows = read(spark, data_dir, "documents").select(
+    return sharding.shard(read(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return sharding.shard(rows, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 
