@@ -48,9 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
+    """The token ids of every piece of every document, and their place in the training sequences."""
     rows = docs.withColumn("row", F.struct("doc_id", "row_key"))
-    return packing.pack_documents(rows, id_column="row").select("row.*", "*").drop("row")
+    return packing.pack_documents(rows, id_column="row", with_ids=True).select("row.*", "*").drop("row")
 
 
 STAGES = [

@@ -1,6 +1,9 @@
 """The whole way from documents to packed sequences, on made-up texts."""
 
 import random
+import zlib
+
+import numpy as np
 
 import corpus_pipeline
 
@@ -21,3 +24,4 @@ def test_repeated_rows_and_missing_ids_lose_nothing(spark, make_docs, tmp_path):
     assert sorted(str(r.doc_id) for r in packed) == ["1", "2", "5", "5", "7", "None", "None"]
     assert len({r.row_key for r in packed}) == 7
     assert min(r.doc_tokens for r in packed) > 150
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<i4").tobytes()) == r.ids_crc32 for r in packed)

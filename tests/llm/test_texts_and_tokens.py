@@ -85,7 +85,8 @@ def test_packing_places_every_id_once(make_docs, no_docs):
         tokenizer = word_ids.word_tokenizer(file.read())
     random.seed(6)
     texts = ["cat dog " * random.choice([0, 3, 90, 700, 5000]) + t for t in fuzzed(150)] + [None]
-    pieces = packing.pack_documents(make_docs(list(enumerate(texts)))).toPandas()
+    packed = packing.pack_documents(make_docs(list(enumerate(texts))), with_ids=True)
+    pieces = packing.fingerprint(packed.withColumn("ids_crc32", F.lit(0).cast("long"))).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert own.start.tolist() == (own.length.cumsum() - own.length).tolist() and own.length.sum() == len(ids)

@@ -57,11 +57,12 @@ def cut_documents(
                     part = ids[at : at + 4 * capacity]
                     rows.append((row, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
                     if with_ids:
-                        parts.append(np.frombuffer(part, "<i4"))
+                        parts.append(part)
             table = np.array(rows, "int64").reshape(-1, 5)
             columns = [batch.column(0).take(pa.array(table[:, 0])), *(pa.array(table[:, i]) for i in range(1, 5))]
             if with_ids:
-                columns.append(pa.array(parts, pa.list_(pa.int32())))
+                ends = np.concatenate([[0], np.cumsum(table[:, 2])]).astype("int32")
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
             yield pa.RecordBatch.from_arrays(
                 columns, [id_column, "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(columns)]
             )
@@ -218,3 +219,18 @@ def pack_documents(
     """
     pieces = cut_documents(docs, tokenizer_file, id_column=id_column, text_column=text_column, with_ids=with_ids)
     return pack(stored(pieces, "packing"), id_column=id_column)
+
+
+def fingerprint(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32`` computed from the ``ids`` of every piece, and without these."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+            sums = [zlib.crc32(data[a:b].astype("<i4").tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            at = batch.schema.get_field_index("ids_crc32")
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64())).drop_columns(["ids"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in packed.schema if f.name != "ids")
+    return packed.mapInArrow(digest, schema)

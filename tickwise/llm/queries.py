@@ -54,7 +54,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the tokens of every document into training sequences of 4,096."""
-    return packing.pack_documents(read(spark, data_dir, "documents"))
+    return packing.fingerprint(packing.pack_documents(read(spark, data_dir, "documents"), with_ids=True))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
