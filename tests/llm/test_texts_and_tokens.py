@@ -50,6 +50,20 @@ def test_good_prose_stays_and_keeps_its_columns(make_docs):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_prose_of_other_languages_stays(make_docs):
+    """Made-up sentences; text without any function word still goes."""
+    sentences = [
+        "Вчера дети{0} долго гуляли{0} возле реки{0} и кормили уток{0}.",
+        "Τα παιδιά{0} έπαιζαν χθες{0} κοντά στο ποτάμι{0} με τους φίλους{0}.",
+        "لعب الأطفال{0} أمس قرب النهر{0} مع أصدقائهم{0} حتى المساء{0}.",
+        "Dzieci{0} nie poszły wczoraj{0} na spacer{0} nad rzekę{0}.",
+        "Lapset{0} leikkivät eilen{0} joen rannalla{0} ja söivät eväitä{0}.",
+        "login{0} cart{0} menu{0} share{0} print{0} reply{0}",
+    ]
+    docs = make_docs([(i, " ".join(s.format(k) for k in range(20))) for i, s in enumerate(sentences)])
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_chunked_encoding_equals_whole(odd_docs, no_docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
         tokenizer = word_ids.word_tokenizer(file.read())

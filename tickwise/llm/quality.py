@@ -20,13 +20,24 @@ SPACE = "[\\x20\\x09-\\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOL_CHARS = "#*$%&|<>"
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words, a line or more per language.
 STOP_WORDS = (
-    "the of and to in a is that for it on with as be at by this was are from or "
-    "le la les de des et en un une du que est pour dans qui sur pas au par "
-    "der die das und den von zu mit sich des auf ist im nicht ein eine "
-    "el los las y del se por con para una su al lo como"
+    "the of and to in a is that for it on with as be at by this was are from or "  # English
+    "le la les de des et en un une du que est pour dans qui sur pas au par "  # French
+    "der die das und den von zu mit sich des auf ist im nicht ein eine "  # German
+    "el los las y del se por con para una su al lo como "  # Spanish
+    "het een van dat niet zijn voor met ook maar nie vir wat "  # Dutch, Afrikaans
+    "och att som för inte är med av til ikke det er på og ekki við það "  # Swedish, Danish, Norwegian, Icelandic
+    "não os uma com mais il di che non per è della și nu cu care els amb és non unha "  # Portuguese to Galician
+    "nie na się do jest że je že ve si som sa ktoré so da za ki ne "  # Polish, Czech, Slovak, Croatian, Slovenian
+    "и в не на что с по как это і у та що це се от са за је да "  # Russian, Ukrainian, Bulgarian, Serbian
+    "ja on ei että oli ning see ka az és hogy nem egy "  # Finnish, Estonian, Hungarian
+    "ve bir bu için ile və üçün bu да мен және бұл "  # Turkish, Azerbaijani, Kazakh
+    "के है में की और से को का এবং এই করে না کے میں کی ہے اور आहे आणि या छ र मा"  # Hindi to Nepali
 ).split()
+# From this many bytes a character on, a text is in a script other than Latin.
+# Many languages written so have no stop words here and can't be judged by them.
+OTHER_SCRIPT_BYTES = 1.5
 
 
 @dataclass(frozen=True)
@@ -47,7 +58,7 @@ RULES: tuple[Rule, ...] = (
     Rule("word_length_high", "word_chars", "n_words", "<=", 15.0),
     Rule("symbols", "n_symbols", "n_words", "<=", 0.25),
     Rule("repeated_lines", "n_dup_lines", "n_lines", "<=", 0.5),
-    Rule("stop_words", "n_stop_words", "n_words", ">=", 0.01),
+    Rule("stop_words", "n_stop_words", "n_latin_words", ">=", 0.01),
 )
 
 TESTS = {"<=": operator.le, ">=": operator.ge}
@@ -117,6 +128,7 @@ def measure(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+            "n_latin_words": F.when(F.octet_length(text) < OTHER_SCRIPT_BYTES * F.length(text), F.size(words)).otherwise(0),
             "n_repeat_words": repeated_words(words),
         }
         return F.struct(*(column.cast("long").alias(name) for name, column in named.items()))
