@@ -75,6 +75,18 @@ def test_chunked_encoding_equals_whole(odd_docs, no_docs):
     assert token_counts.count_tokens(no_docs).count() == 0
 
 
+def test_ids_by_word_equal_whole_texts():
+    """Also for a file that splits texts in another way."""
+    random.seed(8)
+    letters = ["".join(chr(random.randrange(1, 0x260)) for _ in range(30)) for _ in range(2000)]
+    for name, by_word in [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            words = word_ids.WordIds(file.read())
+        assert words.by_word == by_word
+        for text in fuzzed(800) + letters:
+            assert words.encode(text.encode()) == word_ids.pack_ids(words.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_byte_bpe_equals_tiktoken(odd_docs, no_docs):
     import tiktoken
 
@@ -99,7 +111,7 @@ def test_packing_places_every_id_once(make_docs, no_docs):
         tokenizer = word_ids.word_tokenizer(file.read())
     random.seed(6)
     texts = ["cat dog " * random.choice([0, 3, 90, 700, 5000]) + t for t in fuzzed(150)] + [None]
-    packed = packing.pack_documents(make_docs(list(enumerate(texts))), with_ids=True)
+    packed = packing.pack_documents(make_docs(list(enumerate(texts))))
     pieces = packing.fingerprint(packed.withColumn("ids_crc32", F.lit(0).cast("long"))).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2], "<u4")

@@ -36,13 +36,12 @@ def cut_documents(
     end_id: int = END_ID,
     id_column: str = "doc_id",
     text_column: str = "text",
-    with_ids: bool = False,
 ) -> DataFrame:
     """Tokenize every text, close it with ``end_id`` and cut it every ``capacity`` ids.
 
-    One row per piece: the id column, ``start``, ``length``, ``ids_crc32``,
-    ``doc_tokens`` and, if asked for, the ``ids``.  A null or empty text is one
-    piece that holds ``end_id`` alone.
+    One row per piece: ``piece_key``, unique once the rows are stored, the id
+    column, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and ``ids``.
+    A null or empty text is one piece that holds ``end_id`` alone.
     """
     shared = shipped(docs.sparkSession, tokenizer_file or tokenizer_path("word_bpe_49k.json"))
     closing = np.array([end_id], "<u4").tobytes()
@@ -56,22 +55,19 @@ def cut_documents(
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at : at + 4 * capacity]
                     rows.append((row, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4))
-                    if with_ids:
-                        parts.append(part)
+                    parts.append(part)
             table = np.array(rows, "int64").reshape(-1, 5)
-            columns = [batch.column(0).take(pa.array(table[:, 0])), *(pa.array(table[:, i]) for i in range(1, 5))]
-            if with_ids:
-                ends = np.concatenate([[0], np.cumsum(table[:, 2])]).astype("int32")
-                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            ends = np.concatenate([[0], np.cumsum(table[:, 2])]).astype("int32")
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
             yield pa.RecordBatch.from_arrays(
-                columns, [id_column, "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(columns)]
+                [batch.column(0).take(pa.array(table[:, 0])), *(pa.array(table[:, i]) for i in range(1, 5)), ids],
+                [id_column, "start", "length", "ids_crc32", "doc_tokens", "ids"],
             )
 
     id_type = docs.schema[id_column].dataType.simpleString()
     text = F.coalesce(text_column, F.lit("")).cast("binary").alias("_text")
-    return docs.select(id_column, text).mapInArrow(
-        cut, f"`{id_column}` {id_type}, {PIECES}" + ", ids array<int>" * with_ids
-    )
+    pieces = docs.select(id_column, text).mapInArrow(cut, f"`{id_column}` {id_type}, {PIECES}, ids array<int>")
+    return pieces.select(F.monotonically_increasing_id().alias("piece_key"), "*")
 
 
 def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -170,55 +166,55 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CLASSES) -> list[t
     return sorted(plan)
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, id_column: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to every piece.
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``piece_key``, ``sequence_id`` and ``offset`` of every piece.
 
-    ``pieces`` has the id column, ``start`` and ``length`` (1 to ``capacity``)
-    and may have more; it is read several times and should come from files.
-    Lengths are grouped into ``CLASSES`` classes, rounded up.  Offsets in a
-    sequence are gapless from 0; no sequence exceeds ``capacity``.
+    ``pieces`` has a unique ``piece_key`` and ``length`` (1 to ``capacity``);
+    it is read several times and should come from files.  Lengths are grouped
+    into ``CLASSES`` classes, rounded up.  Offsets in a sequence are gapless
+    from 0; no sequence exceeds ``capacity``.
     """
     unit = -(-capacity // CLASSES)
-    keyed = pieces.withColumn("_class", F.ceil(F.col("length") / unit).cast("int")).withColumn(
-        "_key", F.xxhash64(id_column, "start")
+    keyed = pieces.select(
+        "piece_key", "length", F.ceil(F.col("length") / unit).cast("int").alias("_class"), F.xxhash64("piece_key").alias("_key")
     )
     histogram = {r["_class"]: r["count"] for r in keyed.groupBy("_class").count().collect()}
     table = np.array(plan_sequences(histogram, capacity // unit), "int64").reshape(-1, 4)
+    # A class and a rank make one sortable number; ranks stay below 2**48.
+    firsts = (table[:, 0] << 48) + table[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["_class", "_rank"]
-        # A class and a rank make one sortable number; ranks stay below 2**48.
-        firsts = (table[:, 0] << 48) + table[:, 1]
         for batch in batches:
-            kind, rank = (batch.column(n).to_numpy(zero_copy_only=False).astype("int64") for n in names)
+            kind, rank = (batch.column(n).to_numpy(zero_copy_only=False).astype("int64") for n in ("_class", "_rank"))
             row = np.searchsorted(firsts, (kind << 48) + rank, "right") - 1
             sequence = table[row, 2] + (rank - table[row, 1]) // table[row, 3]
-            keep = [i for i, n in enumerate(batch.schema.names) if n not in names]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in keep), pa.array(sequence)],
-                [*(batch.schema.names[i] for i in keep), "sequence_id"],
+                [batch.column("piece_key"), batch.column("length"), pa.array(sequence)], ["piece_key", "length", "sequence_id"]
             )
 
-    placed = ranked(keyed, "_class", "_key", "_rank", sum(histogram.values())).select(*pieces.columns, "_class", "_rank")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), id_column, "start")
-    return placed.mapInArrow(place, f"{schema}, sequence_id long").withColumn(
-        "offset", F.sum("length").over(before.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
+    places = ranked(keyed, "_class", "_key", "_rank", sum(histogram.values())).select("piece_key", "length", "_class", "_rank")
+    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece_key").rowsBetween(Window.unboundedPreceding, 0)
+    return places.mapInArrow(place, "piece_key long, length long, sequence_id long").select(
+        "piece_key", "sequence_id", (F.sum("length").over(before) - F.col("length")).alias("offset")
     )
 
 
+def with_ids_of(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """The stored pieces with their places, which were planned without the ids: these move once."""
+    return pieces.join(places, "piece_key").drop("piece_key")
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, id_column: str = "doc_id", text_column: str = "text",
-    with_ids: bool = False,
+    docs: DataFrame, tokenizer_file: str | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Cut every document into pieces and give each piece its place in a sequence.
+    """Cut every document into pieces and give each piece, with its ``ids``, its place in a sequence.
 
     Every id of every document, closing id included, is in exactly one piece.
     Repeated rows are packed one by one, null texts as empty ones; other columns
     are ignored, and an empty table gives an empty result.
     """
-    pieces = cut_documents(docs, tokenizer_file, id_column=id_column, text_column=text_column, with_ids=with_ids)
-    return pack(stored(pieces, "packing"), id_column=id_column)
+    pieces = stored(cut_documents(docs, tokenizer_file, id_column=id_column, text_column=text_column), "packing")
+    return with_ids_of(pieces, pack(pieces))
 
 
 def fingerprint(packed: DataFrame) -> DataFrame:

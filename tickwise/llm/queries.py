@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (
-    byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, suffix_dedup, token_counts, warc,
+    best_fit, byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, suffix_dedup, token_counts, warc,
 )
 
 SHARDS = 24
@@ -54,7 +54,13 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the tokens of every document into training sequences of 4,096."""
-    return packing.fingerprint(packing.pack_documents(read(spark, data_dir, "documents"), with_ids=True))
+    return packing.fingerprint(packing.pack_documents(read(spark, data_dir, "documents")))
+
+
+def pack_by_best_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the tokens of every document into as few sequences of 2,048 as best fit needs."""
+    packed = packing.fingerprint(best_fit.pack_documents(read(spark, data_dir, "documents")))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
