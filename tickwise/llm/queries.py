@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import (
     best_fit, byte_bpe, exact_dedup, language_id, near_dedup, packing, quality, sharding, suffix_dedup, token_counts, warc,
+    whitening,
 )
 
 SHARDS = 24
@@ -88,3 +89,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 400 bytes or more that occurs twice, and fingerprint what is left."""
     cleaned = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
     return cleaned.withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten every embedding along the four leading components."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
