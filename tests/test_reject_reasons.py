@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.text import two_decimals
 from tickwise.operators.ordering import count_at_most
 from tickwise.operators.trades import classify_trades, ingest_trades
+from tickwise.plans import batch
 from tickwise.plans.jobs import write_log
 
 # Made-up payloads for one instrument with code ACME; (payload, reason, price, volume).
@@ -93,3 +94,10 @@ def test_busy_topic_is_written_by_several_tasks(spark, tmp_path):
     ranges = sorted(tuple(spark.read.parquet(str(f)).selectExpr("min(src_offset)", "max(src_offset)").first()) for f in files)
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(str(tmp_path / "log")).count() == 20_000
+
+
+def test_payloads_are_parsed_once(spark, small_dir):
+    """However many fields a plan uses, and also where it keeps valid trades only."""
+    for query in batch.symbol_stats, batch.split_invalid_trades, batch.clean_trades:
+        plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1

@@ -9,7 +9,7 @@ distinguishable without any Python on the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRADE_FIELDS = ("symbol", "volume", "price")
@@ -24,75 +24,75 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def whole_json(text: Column) -> Column:
-    """``text`` as a VARIANT if it is one JSON value and nothing else, else null.
+def with_payload(log: DataFrame) -> DataFrame:
+    """``log`` with a struct ``_p`` that describes the JSON shape of the trade payload in ``value``.
 
-    The parser stops after the first value.  Inside a list and inside an object,
-    different things may follow a value, so what parses in both is complete.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(listed.isNotNull() & named.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
-
-
-def decode_trade(value: str | Column) -> Column:
-    """A struct describing the JSON shape of a trade payload.
-
-    Fields: ``parsed`` (a JSON object), ``code`` (symbol when a JSON string),
-    ``volume`` (integer literal in 32-bit range; 0 when missing), ``price``
-    (JSON number as double, bare NaN/Infinity included; 0 when missing),
-    ``volume_ok`` / ``price_ok`` (absent, or of an acceptable JSON type),
-    ``price_non_finite_text`` (a quoted NaN/Infinity), ``extra_fields``,
+    Fields: ``parsed`` (a JSON object and nothing else), ``code`` (symbol when a
+    JSON string), ``volume`` (integer literal in 32-bit range; 0 when missing),
+    ``price`` (JSON number as double, bare NaN/Infinity included; 0 when
+    missing), ``volume_ok`` / ``price_ok`` (absent, or of an acceptable JSON
+    type), ``price_non_finite_text`` (a quoted NaN/Infinity), ``extra_fields``,
     ``price_decimal`` (price rounded half-up to two decimals; null if it has more
     than 16 digits before the point).
+
+    Each step is a column of its own.  Spark keeps costly columns that are used
+    more than once apart, so a payload is parsed once.
     """
-    raw = _c(value).cast("string")
-    bare = raw.rlike(_BARE_PRICE)
-    text = F.when(bare, F.regexp_replace(raw, _BARE_PRICE, '$1"$2"')).otherwise(raw)
-    doc = whole_json(text)
-    keys = F.json_object_keys(text)
-    parsed = doc.isNotNull() & keys.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT")
-
-    sym = F.variant_get(doc, "$.symbol", "variant")
-    vol = F.variant_get(doc, "$.volume", "variant")
-    prc = F.variant_get(doc, "$.price", "variant")
-    sym_type = F.schema_of_variant(sym)
-    vol_type = F.schema_of_variant(vol)
-    prc_type = F.schema_of_variant(prc)
-
-    code = F.when(sym_type == "STRING", F.variant_get(doc, "$.symbol", "string"))
-
-    vol_long = F.when(vol_type == "BIGINT", F.variant_get(doc, "$.volume", "bigint"))
+    raw = F.col("value").cast("string")
+    bare = (raw.contains("NaN") | raw.contains("Infinity")) & raw.rlike(_BARE_PRICE)
+    text = F.when(F.col("_bare"), F.regexp_replace(raw, _BARE_PRICE, '$1"$2"')).otherwise(raw)
+    # The parser stops after the first value, so the text is put into a list in
+    # front of its own hash: that comes second only if nothing follows the object.
+    listed = F.concat(F.lit("["), "_text", F.lit(","), F.col("_mark").cast("string"), F.lit("]"))
+    whole = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
+    fields = F.when(whole, F.try_variant_get("_list", "$[0]", "map<string,variant>"))
+    steps = [
+        {"_bare": bare},
+        {"_text": text},
+        {"_mark": F.xxhash64("_text")},
+        {"_list": F.try_parse_json(listed)},
+        {"_fields": fields},
+        {f"_{name}": F.try_element_at("_fields", F.lit(name)) for name in TRADE_FIELDS},
+        {f"_{name}_type": F.schema_of_variant(f"_{name}") for name in TRADE_FIELDS},
+        {"_p": _described()},
+    ]
+    described = log
+    for step in steps:
+        described = described.withColumns(step)
+    return described.select(*log.columns, "_p")
+
+
+def _described() -> Column:
+    fields, bare = F.col("_fields"), F.col("_bare")
+    vol, prc, vol_type, prc_type = F.col("_volume"), F.col("_price"), F.col("_volume_type"), F.col("_price_type")
+    parsed = fields.isNotNull()
+
+    vol_long = F.when(vol_type == "BIGINT", F.try_variant_get(vol, "$", "bigint"))
     vol_int_ok = vol_long.between(-2147483648, 2147483647)
     volume = F.when(vol.isNull(), F.lit(0)).when(vol_int_ok, vol_long.cast("int"))
-    volume_ok = vol.isNull() | F.coalesce(vol_int_ok, F.lit(False))
 
-    prc_is_number = (prc_type == "BIGINT") | (prc_type == "DOUBLE") | prc_type.startswith("DECIMAL")
-    prc_string = F.when(prc_type == "STRING", F.variant_get(doc, "$.price", "string"))
+    is_number = (prc_type == "BIGINT") | (prc_type == "DOUBLE") | prc_type.startswith("DECIMAL")
+    quoted = F.when(prc_type == "STRING", F.try_variant_get(prc, "$", "string"))
     price = (
         F.when(prc.isNull(), F.lit(0.0))
-        .when(prc_is_number, F.try_variant_get(doc, "$.price", "double"))
-        .when(bare, prc_string.cast("double"))
+        .when(is_number, F.try_variant_get(prc, "$", "double"))
+        .when(bare, quoted.cast("double"))
     )
-    quoted_non_finite = F.coalesce(prc_string.isin(*NON_FINITE_TEXTS), F.lit(False))
-    price_ok = prc.isNull() | F.coalesce(prc_is_number, F.lit(False)) | F.coalesce(bare, F.lit(False))
     price_decimal = (
         F.when(prc.isNull(), F.lit(0).cast("decimal(18,2)"))
-        .when(prc_is_number, F.try_variant_get(doc, "$.price", "decimal(18,2)"))
-    )
-    extra = F.size(F.filter(keys, lambda k: ~k.isin(*TRADE_FIELDS)))
-
-    return F.struct(
-        parsed.alias("parsed"),
-        F.when(parsed, code).alias("code"),
-        F.when(parsed, volume).alias("volume"),
-        F.when(parsed, price).alias("price"),
-        F.when(parsed, volume_ok).alias("volume_ok"),
-        F.when(parsed, price_ok).alias("price_ok"),
-        F.when(parsed, quoted_non_finite).alias("price_non_finite_text"),
-        F.when(parsed, extra).alias("extra_fields"),
-        F.when(parsed, price_decimal).alias("price_decimal"),
+        .when(is_number, F.try_variant_get(prc, "$", "decimal(18,2)"))
     )
+    described = {
+        "code": F.when(F.col("_symbol_type") == "STRING", F.try_variant_get("_symbol", "$", "string")),
+        "volume": volume,
+        "price": price,
+        "volume_ok": vol.isNull() | F.coalesce(vol_int_ok, F.lit(False)),
+        "price_ok": prc.isNull() | F.coalesce(is_number, F.lit(False)) | F.coalesce(bare, F.lit(False)),
+        "price_non_finite_text": F.coalesce(quoted.isin(*NON_FINITE_TEXTS), F.lit(False)),
+        "extra_fields": F.size(F.array_except(F.map_keys(fields), F.array(*map(F.lit, TRADE_FIELDS)))),
+        "price_decimal": price_decimal,
+    }
+    return F.struct(parsed.alias("parsed"), *(F.when(parsed, c).alias(name) for name, c in described.items()))
 
 
 def price_text(price: str | Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.headers import first_header, has_header
-from tickwise.functions.payloads import decode_trade
+from tickwise.functions.payloads import with_payload
 from tickwise.schemas import CORRELATION_HEADER, LOG_ORDER, RECORD_ID, REPLY_TOPIC_HEADER
 from tickwise.sources.logs import distinct_records
 
@@ -29,7 +29,7 @@ def code_lookup(instruments: DataFrame) -> DataFrame:
 
 def ingest_trades(trade_log: DataFrame) -> DataFrame:
     """Decode every distinct record's payload without judging it against instruments."""
-    decoded = trade_log.withColumn("_p", decode_trade("value")).select(
+    decoded = with_payload(trade_log).select(
         *RECORD_ID,
         "timestamp",
         F.col("key").cast("string").alias("key_text"),
@@ -57,7 +57,7 @@ def classify_trades(trade_log: DataFrame, instruments: DataFrame, keep: tuple[st
     dropped after decoding, so only the columns in use are shuffled.  ``keep``
     names further columns of the log to pass through.
     """
-    rec = trade_log.withColumn("_p", decode_trade("value"))
+    rec = with_payload(trade_log)
     joined = rec.join(code_lookup(instruments), F.col("_p.code") == F.col("_code"), "left")
     p = F.col("_p")
     reason = (
