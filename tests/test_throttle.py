@@ -1,8 +1,9 @@
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
+import pytest
 
 from tickwise.operators import throttle
 from tickwise.plans import batch
@@ -67,9 +68,18 @@ def test_holds_cross_blocks_of_time(spark, monkeypatch):
     assert len(got) == len(set(got))
 
 
-def test_matches_sequential_walk_on_small_tables(spark, small_dir):
-    got = batch.throttle_updates(spark, small_dir).toPandas()
-    comps = batch.index_components(spark, small_dir).toPandas()
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_matches_sequential_walk(spark, data_root, broadcast):
+    """Whichever way Spark plans the joins."""
+    folder = os.path.join(data_root, "odd")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = batch.throttle_updates(spark, folder).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    comps = batch.index_components(spark, folder).toPandas()
     want = sequential_throttle(comps, 10_000_000)
     assert set(zip(got.index_name, got.topic, got.partition, got.offset, got.released_symbol)) == want
     assert len(got) == len(want)
