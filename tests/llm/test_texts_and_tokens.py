@@ -93,7 +93,9 @@ def test_byte_bpe_equals_tiktoken(odd_docs, no_docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         data = file.read()
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, data.splitlines())}
-    known = tiktoken.Encoding("known", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The pattern that the vocabulary was made with.
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    known = tiktoken.Encoding("known", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     bpe = byte_bpe.ByteBpe(data)
     random.seed(5)
     texts = fuzzed(600) + ["".join(chr(random.choice([*range(32, 0x250), 0x1F600, 0x4E00])) for _ in range(40)) for _ in range(400)]
@@ -163,4 +165,6 @@ def test_languages_on_held_out_texts(spark, data_root, odd_docs, no_docs):
     found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.predict(odd_docs, model).collect()}
     assert found[0] == found[1] == found[5] == ("und", 0.0)
     assert found[3][0] in ("en", "de", "fr", "es") and 0 < found[3][1] <= 1
+    signs = spark.createDataFrame([(1, "½ ² ⅷ 12"), (2, "ß")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.predict(signs, model).orderBy("doc_id").collect()] == [True, False]
     assert language_id.predict(odd_docs, language_id.train(no_docs)).where("lang_pred <> 'und'").count() == 0

@@ -6,13 +6,13 @@ classes, over hashed byte trigrams of the whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ UNKNOWN = "und"
 BUCKETS = 4096
 BLOCK_BYTES = 1 << 20
 SAMPLE_PER_LANGUAGE = 300
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 # Languages by family.  A language that is not listed is a family of its own.
 FAMILIES = {

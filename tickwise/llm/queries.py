@@ -88,7 +88,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 400 bytes or more that occurs twice, and fingerprint what is left."""
     cleaned = suffix_dedup.remove_repeats(read(spark, data_dir, "documents"))
-    return cleaned.withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
+    text = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
+    return cleaned.withColumns({"kept_sha256": F.sha2("kept_bytes", 256), "text": text}).drop("kept_bytes")
 
 
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,15 @@ sorted: a mergesort of the strings in each group, which compares two suffixes
 by finding their common extension in polynomial prefix hashes by binary search.
 Neighbours that agree on the whole length are checked byte by byte.
 
-Passages can be measured in words as well.  Each word then becomes a code of
-``CODE_BYTES`` bytes, and the same search runs over the codes.
+Passages can be measured in words as well.  Each word then becomes a 32-bit
+code, and the same search runs over codes in place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,9 @@ from tickwise.llm.scratch import stored
 from tickwise.llm.shingles import POWERS, U64, find_words, mix
 
 LENGTH = 400
-CODE_BYTES = 4
-BLOCK_BYTES = 1 << 16
+BLOCK = 1 << 16
 SORTED_CONTEXTS = 2_000
+SORTED_STRINGS = 200_000
 PLACE = U64((1 << 20) - 1)
 BYTE_VALUES = np.random.default_rng(99).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -43,12 +44,13 @@ CONTEXT = "key long, content long, lead int, copies long, data binary"
 
 
 class PrefixHashes:
-    """Hashes of all substrings of ``data`` from one pass of polynomial prefix sums."""
+    """Hashes of all substrings of ``data``, bytes or codes, from one pass of polynomial prefix sums."""
 
     def __init__(self, data: np.ndarray):
         self.data = data
         up, self.down = POWERS(len(data) + 1)
-        self.sums = np.concatenate([np.zeros(1, U64), np.cumsum(BYTE_VALUES[data] * up[:-1])])
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data + U64(1))
+        self.sums = np.concatenate([np.zeros(1, U64), np.cumsum(values * up[:-1])])
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.down[start]
@@ -74,31 +76,35 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_anchors(text: np.ndarray, length: int) -> np.ndarray:
-    """Rows of (first, last, at, key, content) that cover all strings of ``length`` bytes.
+    """Rows of (first, last, at, key, content) that cover all strings of ``length``.
 
     The strings that start from ``first`` to ``last`` have their anchor at ``at``.
+    ``content`` is a cryptographic digest of the context, so equal ones mean equal
+    contexts, with their anchors at the same place.
     """
     found, seed = [], length // 4
-    for begin in range(0, len(text) - length + 1, BLOCK_BYTES):
-        hashes = PrefixHashes(text[begin : begin + BLOCK_BYTES + length - 1])
+    for begin in range(0, len(text) - length + 1, BLOCK):
+        hashes = PrefixHashes(text[begin : begin + BLOCK + length - 1])
         seeds = np.arange(len(hashes.data) - seed + 1)
         keys = mix(hashes.of(seeds, seed))
         at = (sliding_minimum(keys & ~PLACE | seeds.astype(U64), length - seed + 1) & PLACE).astype(np.int64)
         first = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
         last = np.concatenate([first[1:] - 1, [len(at) - 1]])
         at = at[first]
-        shape = ((at - first) << 20 | (last - first)).astype(U64)
-        content = mix(hashes.of(first, last - first + length) + mix(shape + U64(1)))
+        block, size = memoryview(hashes.data.tobytes()), text.itemsize
+        spans = zip((size * first).tolist(), (size * (last + length)).tolist(), strict=True)
+        digests = b"".join(blake2b(block[a:b], digest_size=8).digest() for a, b in spans)
+        content = np.frombuffer(digests, U64) ^ mix((at - first).astype(U64))
         found.append(np.stack([first + begin, last + begin, at + begin, keys[at].view(np.int64), content.view(np.int64)], axis=1))
     return np.concatenate(found) if found else np.zeros((0, 5), np.int64)
 
 
-def anchor_rows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def anchor_rows(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "first", "last", "at", "key", "content"]
     for batch in batches:
         ids, tables, rows = batch.column(0).to_numpy(), [], 0
         for i, text in enumerate(batch.column(1)):
-            table = find_anchors(np.frombuffer(text.as_buffer(), np.uint8), length)
+            table = find_anchors(np.frombuffer(text.as_buffer(), kind), length)
             if len(table):
                 tables.append(np.column_stack([np.full(len(table), ids[i]), table]))
                 rows += len(table)
@@ -127,7 +133,7 @@ def merge_sort(hashes: PrefixHashes, start: np.ndarray, segment: np.ndarray, mos
             mine, other = start[order[open_]], start[order[origin[open_] + beside[open_] + middle]]
             common = hashes.common(mine, other, most)
             within = np.minimum(common, most - 1)
-            a, b = hashes.data[mine + within].astype(np.int16), hashes.data[other + within].astype(np.int16)
+            a, b = hashes.data[mine + within], hashes.data[other + within]
             # Equal suffixes keep their order: those of the left run go first.
             after = np.where(common == most, right[open_] == 1, b < a)
             low[open_] = np.where(after, middle + 1, low[open_])
@@ -169,14 +175,17 @@ def repeated_strings(
     return flags
 
 
-def sort_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated stretches of each context, as (key, content, start, end) from the context's first byte."""
+def sort_contexts(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeated stretches of each context, as (key, content, start, end) from the context's first place.
+
+    Several groups are sorted at once, up to about ``SORTED_STRINGS`` strings.
+    """
     held: list[pa.Table] = []
     size = 0
 
     def flush() -> pa.RecordBatch:
         table = pa.concat_tables(held).combine_chunks()
-        parts = [np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("data").combine_chunks()]
+        parts = [np.frombuffer(x.as_buffer(), kind) for x in table.column("data").combine_chunks()]
         lengths = np.array([len(p) for p in parts])
         begin, n = np.cumsum(lengths) - lengths, lengths - length + 1
         keys = table.column("key").to_numpy()
@@ -200,20 +209,21 @@ def sort_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
     for _, table in groups(batches, 1 << 30):
         held.append(table)
-        size += table.num_rows
-        if size >= SORTED_CONTEXTS:
+        symbols = pc.sum(pc.binary_length(table.column("data"))).as_py() // np.dtype(kind).itemsize
+        size += symbols - (length - 1) * table.num_rows
+        if size >= SORTED_STRINGS:
             yield flush()
             held, size = [], 0
     if held:
         yield flush()
 
 
-def list_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_strings(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row with two hashes for every string of every context."""
     names = ["key", "content", "copies", "start", "low", "high"]
     for batch in batches:
         for i in range(batch.num_rows):
-            data = np.frombuffer(batch.column("data")[i].as_buffer(), np.uint8)
+            data = np.frombuffer(batch.column("data")[i].as_buffer(), kind)
             start = np.arange(len(data) - length + 1)
             half = length // 2
             hashes = PrefixHashes(data)
@@ -222,20 +232,21 @@ def list_strings(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*fixed, start, *labels)], names)
 
 
-def cut_contexts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_contexts(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted contexts of each text."""
+    size = np.dtype(kind).itemsize
     for batch in batches:
         for i in range(batch.num_rows):
             text, wanted = batch.column("text")[i].as_buffer(), batch.column("wanted")[i].as_py()
             columns = [[w[c] for w in wanted] for c in ("key", "content", "lead", "copies")]
-            data = [text[w["first"] : w["last"] + length].to_pybytes() for w in wanted]
+            data = [text[size * w["first"] : size * (w["last"] + length)].to_pybytes() for w in wanted]
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip([*columns, data], types, strict=True)], ["key", "content", "lead", "copies", "data"]
             )
 
 
-def resolve(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
+def resolve(texts: DataFrame, mixed: DataFrame, length: int, kind: str) -> DataFrame:
     """Repeated stretches of the contexts in groups that hold several different ones.
 
     One copy of each context is read from its text.  Groups of up to
@@ -248,17 +259,17 @@ def resolve(texts: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
         contexts.select("key", "content", "copies", "one.*")
         .groupBy("id").agg(F.collect_list(F.struct("key", "content", "lead", "copies", "first", "last")).alias("wanted"))
     )
-    cut = stored(texts.join(wanted, "id").select("text", "wanted").mapInArrow(partial(cut_contexts, length), CONTEXT), "contexts")
+    cut = stored(texts.join(wanted, "id").select("text", "wanted").mapInArrow(partial(cut_contexts, length, kind), CONTEXT), "contexts")
     large = cut.groupBy("key").count().where(F.col("count") > SORTED_CONTEXTS).select("key")
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch = "key long, content long, start long, end long"
-    small = cut.join(large, "key", "left_anti").repartition(parts, "key").sortWithinPartitions("key", "content")
+    # Dealt by a hash of the key: by the key itself, Spark might trust the join to have done it.
+    small = cut.join(large, "key", "left_anti").repartition(F.xxhash64("key")).sortWithinPartitions("key", "content")
     strings = cut.join(large, "key").select(*cut.columns).mapInArrow(
-        partial(list_strings, length), "key long, content long, copies long, start long, low long, high long"
+        partial(list_strings, length, kind), "key long, content long, copies long, start long, low long, high long"
     )
     often = strings.groupBy("low", "high").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
     singly = strings.join(often, ["low", "high"]).select("key", "content", "start", (F.col("start") + length).alias("end"))
-    return small.mapInArrow(partial(sort_contexts, length), stretch).unionByName(singly)
+    return small.mapInArrow(partial(sort_contexts, length, kind), stretch).unionByName(singly)
 
 
 def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,12 +280,11 @@ def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def byte_stretches(data: pa.Buffer, stretches: list[dict]) -> list[tuple[int, int]]:
-    """Sorted (start, end) in bytes; stretches of word codes become those of the whole words in them."""
+    """Sorted (start, end) in bytes; stretches of codes become those of their words."""
     found = [(s["start"], s["end"]) for s in stretches if not s["coded"]]
     if len(found) < len(stretches):
         starts, ends, _ = find_words(data)
-        coded = [(-(-s["start"] // CODE_BYTES), s["end"] // CODE_BYTES) for s in stretches if s["coded"]]
-        found += [(int(starts[first]), int(ends[after - 1])) for first, after in coded]
+        found += [(int(starts[s["start"]]), int(ends[s["end"] - 1])) for s in stretches if s["coded"]]
     return sorted(found)
 
 
@@ -322,11 +332,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", words: int | Non
     return joined.select(docs.columns)
 
 
-def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """``id``, ``start`` and ``end`` of stretches that cover every repeated string of ``length`` bytes."""
+def repeated_stretches(texts: DataFrame, length: int, kind: str = "u1") -> DataFrame:
+    """``id``, ``start`` and ``end`` of stretches that cover every repeated string of ``length``.
+
+    ``kind`` says what the texts consist of: bytes (``u1``) or codes (``<u4``).
+    """
     anchors = stored(
-        texts.where(F.octet_length("text") >= length)
-        .mapInArrow(partial(anchor_rows, length), "id long, first long, last long, at long, key long, content long"),
+        texts.where(F.octet_length("text") >= np.dtype(kind).itemsize * length)
+        .mapInArrow(partial(anchor_rows, length, kind), "id long, first long, last long, at long, key long, content long"),
         "anchors",
     )
     seeds = (
@@ -340,7 +353,7 @@ def repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
     stretches: list[Column] = ["id", shift("start"), shift("end")]
     return (
         repeated.where("not mixed").select("id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-        .unionByName(mixed.join(stored(resolve(texts, mixed, length), "stretches"), ["key", "content"]).select(*stretches))
+        .unionByName(mixed.join(stored(resolve(texts, mixed, length, kind), "stretches"), ["key", "content"]).select(*stretches))
     )
 
 
@@ -366,7 +379,7 @@ def remove_repeats(
     found = repeated_stretches(texts, length).withColumn("coded", F.lit(False))
     if words:
         codes = texts.mapInArrow(word_codes, "id long, text binary")
-        found = found.unionByName(repeated_stretches(codes, CODE_BYTES * words).withColumn("coded", F.lit(True)))
+        found = found.unionByName(repeated_stretches(codes, words, "<u4").withColumn("coded", F.lit(True)))
     found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end", "coded")).alias("stretches"))
     return (
         texts.join(found, "id", "left")
