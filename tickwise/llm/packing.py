@@ -99,7 +99,7 @@ def solve_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: fl
     bound how far the current solution is from the optimum.
     """
     basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.linalg.inv(basis)
+    inverse = np.diag(1 / np.diag(basis))
     least = float(sizes @ demand) / capacity
     for turn in range(1, 50 * len(sizes) + 100):
         used, prices = inverse @ demand, inverse.sum(axis=0)

@@ -99,12 +99,17 @@ def find_anchors(text: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, 5), np.int64)
 
 
+def symbols(text: pa.Buffer, kind: str) -> np.ndarray:
+    """What a text is measured in: its bytes (``u1``), or a code for each of its words (``<u4``)."""
+    return np.frombuffer(text, np.uint8) if kind == "u1" else find_words(text)[2].astype(kind)
+
+
 def anchor_rows(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "first", "last", "at", "key", "content"]
     for batch in batches:
         ids, tables, rows = batch.column(0).to_numpy(), [], 0
         for i, text in enumerate(batch.column(1)):
-            table = find_anchors(np.frombuffer(text.as_buffer(), kind), length)
+            table = find_anchors(symbols(text.as_buffer(), kind), length)
             if len(table):
                 tables.append(np.column_stack([np.full(len(table), ids[i]), table]))
                 rows += len(table)
@@ -233,13 +238,12 @@ def list_strings(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def cut_contexts(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted contexts of each text."""
-    size = np.dtype(kind).itemsize
+    """The bytes or codes of the wanted contexts of each text."""
     for batch in batches:
         for i in range(batch.num_rows):
-            text, wanted = batch.column("text")[i].as_buffer(), batch.column("wanted")[i].as_py()
+            text, wanted = symbols(batch.column("text")[i].as_buffer(), kind), batch.column("wanted")[i].as_py()
             columns = [[w[c] for w in wanted] for c in ("key", "content", "lead", "copies")]
-            data = [text[size * w["first"] : size * (w["last"] + length)].to_pybytes() for w in wanted]
+            data = [text[w["first"] : w["last"] + length].tobytes() for w in wanted]
             types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip([*columns, data], types, strict=True)], ["key", "content", "lead", "copies", "data"]
@@ -272,13 +276,6 @@ def resolve(texts: DataFrame, mixed: DataFrame, length: int, kind: str) -> DataF
     return small.mapInArrow(partial(sort_contexts, length, kind), stretch).unionByName(singly)
 
 
-def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as the codes of its words, side by side."""
-    for batch in batches:
-        codes = [find_words(text.as_buffer())[2].astype("<u4").tobytes() for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(codes, pa.binary())], ["id", "text"])
-
-
 def byte_stretches(data: pa.Buffer, stretches: list[dict]) -> list[tuple[int, int]]:
     """Sorted (start, end) in bytes; stretches of codes become those of their words."""
     found = [(s["start"], s["end"]) for s in stretches if not s["coded"]]
@@ -313,11 +310,11 @@ def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is left as text, without characters that a cut went through."""
-    for batch in batches:
-        texts = [data.as_buffer().to_pybytes().decode(errors="ignore") for data in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], batch.schema.names[:1] + ["text"])
+def cut_to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What is left of each text, without characters that a cut went through."""
+    for batch in cut_out(batches):
+        texts = [data.as_buffer().to_pybytes().decode(errors="ignore") for data in batch.column("kept_bytes")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", words: int | None = None) -> DataFrame:
@@ -325,8 +322,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", words: int | Non
 
     As in ``remove_repeats``, ids are unique integers, and rows without one are left out.
     """
-    left = remove_repeats(docs, id_column, words=words).select(id_column, "kept_bytes")
-    joined = docs.drop("text").join(left.mapInArrow(readable, f"`{id_column}` long, text string"), id_column)
+    left = with_stretches(docs, id_column, "text", LENGTH, words).mapInArrow(cut_to_text, "id long, text string")
+    joined = docs.drop("text").join(left.withColumnRenamed("id", id_column), id_column)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns)
@@ -335,10 +332,10 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", words: int | Non
 def repeated_stretches(texts: DataFrame, length: int, kind: str = "u1") -> DataFrame:
     """``id``, ``start`` and ``end`` of stretches that cover every repeated string of ``length``.
 
-    ``kind`` says what the texts consist of: bytes (``u1``) or codes (``<u4``).
+    ``kind`` is what they are measured in, as in ``symbols``.
     """
     anchors = stored(
-        texts.where(F.octet_length("text") >= np.dtype(kind).itemsize * length)
+        texts.where(F.octet_length("text") >= length)
         .mapInArrow(partial(anchor_rows, length, kind), "id long, first long, last long, at long, key long, content long"),
         "anchors",
     )
@@ -357,6 +354,18 @@ def repeated_stretches(texts: DataFrame, length: int, kind: str = "u1") -> DataF
     )
 
 
+def with_stretches(docs: DataFrame, id_column: str, text_column: str, length: int, words: int | None) -> DataFrame:
+    """``id``, ``text`` as bytes and the repeated ``stretches`` of every document."""
+    texts = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text")
+    )
+    found = repeated_stretches(texts, length).withColumn("coded", F.lit(False))
+    if words:
+        found = found.unionByName(repeated_stretches(texts, words, "<u4").withColumn("coded", F.lit(True)))
+    found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end", "coded")).alias("stretches"))
+    return texts.join(found, "id", "left")
+
+
 def remove_repeats(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, words: int | None = None
 ) -> DataFrame:
@@ -373,16 +382,7 @@ def remove_repeats(
     Ids are unique integers; rows without one are left out, and other columns
     are ignored.
     """
-    texts = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).cast("binary").alias("text")
-    )
-    found = repeated_stretches(texts, length).withColumn("coded", F.lit(False))
-    if words:
-        codes = texts.mapInArrow(word_codes, "id long, text binary")
-        found = found.unionByName(repeated_stretches(codes, words, "<u4").withColumn("coded", F.lit(True)))
-    found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end", "coded")).alias("stretches"))
-    return (
-        texts.join(found, "id", "left")
-        .mapInArrow(cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
-        .withColumnRenamed("id", id_column)
-    )
+    stretches = with_stretches(docs, id_column, text_column, length, words)
+    return stretches.mapInArrow(
+        cut_out, "id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"
+    ).withColumnRenamed("id", id_column)
