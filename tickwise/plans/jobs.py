@@ -18,12 +18,6 @@ from tickwise.operators import changelogs, dimensions, feeds, indexes, submissio
 from tickwise.plans import inputs, landing
 from tickwise.schemas import (
     INDEX_FEED,
-    MARKET_CAP_FEED,
-    MAX_PRICE_FEED,
-    MIN_PRICE_FEED,
-    RECORD_ID,
-    TOTAL_FEED,
-    WORTH_FEED,
 )
 from tickwise.session import materialize, new_run_dir
 
@@ -32,27 +26,8 @@ FEED_COLUMNS = ["feed", "key", "topic", "partition", "offset", "timestamp", "val
 
 def aggregator_updates(valid: DataFrame, shares: DataFrame) -> DataFrame:
     """Every update of the five aggregation feeds, keyed by its triggering record."""
-    worth = changelogs.running_worth(valid).select(
-        F.lit(WORTH_FEED).alias("feed"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp",
-        F.col("running_worth").alias("value"),
-    )
-    total = changelogs.running_grand_total(valid).select(
-        F.lit(TOTAL_FEED).alias("feed"), "key", *RECORD_ID, "timestamp", F.col("cumulative").alias("value")
-    )
-    prices = changelogs.running_price_range(valid)
-    high = prices.select(
-        F.lit(MAX_PRICE_FEED).alias("feed"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp",
-        F.col("high").cast("double").alias("value"),
-    )
-    low = prices.select(
-        F.lit(MIN_PRICE_FEED).alias("feed"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp",
-        F.col("low").cast("double").alias("value"),
-    )
-    caps = changelogs.market_cap_updates(valid, shares).select(
-        F.lit(MARKET_CAP_FEED).alias("feed"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp",
-        F.col("market_cap").alias("value"),
-    )
-    return worth.unionByName(total).unionByName(high).unionByName(low).unionByName(caps)
+    nothing = valid.sparkSession.createDataFrame([], changelogs.TICKER_STATE)
+    return changelogs.feed_updates(changelogs.running_values(valid, shares, nothing))
 
 
 def feed_records(updates: DataFrame) -> DataFrame:

@@ -14,13 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import boards, changelogs, feeds, metrics, shares, submissions, trades
+from tickwise.operators import boards, feeds, shares, submissions, trades
 from tickwise.plans import inputs
-from tickwise.plans import jobs as plan_jobs
-from tickwise.schemas import LOG, MARKET_CAP_FEED, RECORD_ID
-from tickwise.session import new_run_dir
+from tickwise.schemas import LOG, RECORD_ID
 from tickwise.sources.logs import distinct_records, read_log_stream
 from tickwise.sources.tables import table_path
+from tickwise.streaming import market
 from tickwise.streaming.runner import (
     BATCH,
     job_dir,
@@ -121,34 +120,25 @@ def land_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _drop_batch(read_sink(spark, f"{out}/records", LOG_DDL))
 
 
-def _landed_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _drop_batch(read_sink(spark, f"{land_trades(spark, data_dir)}/clean", CLEAN_TRADES))
-
-
-def _landed_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return share_landing_stream(spark, data_dir)
-
-
 def stream_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Market-cap updates over the streamed trade and share logs, in log order."""
-    return changelogs.market_cap_updates(_landed_valid(spark, data_dir), _landed_shares(spark, data_dir))
+    """Market-cap updates over the trade and share logs, read together as one stream."""
+    return market.market_caps(spark, market.follow_market(spark, data_dir, _name("market", data_dir)))
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five aggregation feeds from one run over the streamed trade and share logs:
     the last value published per feed and key (a trailing market-cap delete removes it)."""
-    updates = plan_jobs.aggregator_updates(_landed_valid(spark, data_dir), _landed_shares(spark, data_dir))
-    updates = plan_jobs.publish(updates, new_run_dir(spark, "fanout"))
-    last = updates.groupBy("feed", "key").agg(
-        F.max_by("value", F.struct("timestamp", "topic", "partition", "offset")).alias("value")
-    )
-    return last.where(F.col("value").isNotNull() | (F.col("feed") != MARKET_CAP_FEED)).select("feed", "key", "value")
+    return market.last_published(spark, market.follow_market(spark, data_dir, _name("market", data_dir)))
+
+
+def stream_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The TOTAL feed in both readings, kept current as trades stream in."""
+    return market.grand_totals(spark, market.follow_market(spark, data_dir, _name("market", data_dir)))
 
 
 def stream_index_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttled index levels for every index over the streamed trade log."""
-    updates = plan_jobs.index_updates(spark, data_dir, _landed_valid(spark, data_dir))
-    return plan_jobs.publish(updates, new_run_dir(spark, "index-levels"), value="level")
+    return market.follow_indexes(spark, data_dir, _name("index_levels", data_dir))
 
 
 def stream_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,19 +256,6 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_symbol_stats(spark, data_dir, name)
 
 
-def stream_grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The TOTAL feed in both readings over the trades landed by the trade stream.
-
-    Both readings are computed from the landed table in log order, so how the
-    input was split into micro-batches cannot change them.
-    """
-    out = land_trades(spark, data_dir)
-    landed = _drop_batch(read_sink(spark, f"{out}/clean", CLEAN_TRADES))
-    total = metrics.grand_total(landed)
-    cumulative = metrics.grand_total_cumulative(landed).withColumnRenamed("total_worth", "cumulative")
-    return total.join(cumulative, "key").select("key", F.col("total_worth").alias("total"), "cumulative")
-
-
 def receiver_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade receiver run continuously: forward and acknowledge each distinct
     request once, quarantining invalid ones."""
