@@ -1,8 +1,11 @@
 from pyspark.sql import functions as F
 
+from tickwise.operators.boards import SYMBOL_FEEDS
 from tickwise.plans import batch, jobs
 from tickwise.schemas import MARKET_CAP_FEED, MAX_PRICE_FEED
+from tickwise.sources.upserts import LatestValues
 from tickwise.streaming import jobs as streams
+from tickwise.streaming import replies
 
 
 def _same(a, b):
@@ -51,3 +54,48 @@ def test_fanout_holds_the_last_value_of_each_feed(spark, small_dir):
     assert {k: v for (feed, k), v in got.items() if feed == MAX_PRICE_FEED} == {r.symbol: float(r.max_price) for r in stats}
     caps = {r.symbol: r.market_cap for r in batch.market_cap(spark, small_dir).collect()}
     assert {k: v for (feed, k), v in got.items() if feed == MARKET_CAP_FEED} == caps
+
+
+def test_replies_are_matched_across_batches(spark, small_dir, tmp_path):
+    """Both logs come in parts; answers show before the end, and event time decides the rest."""
+    parts = [("2026-03-01", "2026-03-03"), ("2026-03-03", "2026-03-04 12:00"), ("2026-03-04 12:00", "2026-03-08")]
+    for n, (start, end) in enumerate(parts):
+        for log in "trade_log", "reply_log":
+            records = spark.read.parquet(f"{small_dir}/{log}.parquet").where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+            records.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{log}.parquet")
+        got = replies.follow_replies(spark, str(tmp_path), "test_replies", at_end=n == 2)
+        assert got.where("status = 'answered'").count() > 0
+    assert _same(got, batch.match_replies(spark, small_dir))
+
+
+def test_latest_values_over_versions(spark, tmp_path):
+    # Made-up records: a delete, an older record that arrives after it, and untouched keys.
+    def records(*rows):
+        return spark.createDataFrame(rows, "feed string, key string, value double, second long, partition int, offset long").select(
+            "feed", "key", "value", F.timestamp_seconds("second").alias("timestamp"), "partition", "offset")
+
+    table = LatestValues(spark, f"{tmp_path}/latest")
+    assert table.current().count() == 0
+    table.merge(records(("f", "a", 1.0, 10, 0, 1), ("f", "b", 2.0, 10, 0, 2), ("g", "a", 3.0, 10, 0, 1)), 0)
+    table.merge(records(("f", "a", None, 20, 0, 3), ("f", "b", 5.0, 20, 0, 4)), 1)
+    for _ in range(2):  # a repeated batch changes nothing
+        table.merge(records(("f", "a", 9.0, 15, 0, 9), ("f", "c", 7.0, 15, 0, 5)), 2)
+    assert {(r.feed, r.key, r.value) for r in table.current().collect()} == {("f", "b", 5.0), ("f", "c", 7.0), ("g", "a", 3.0)}
+    assert 0 not in table.versions() and 2 in table.versions()
+    (tmp_path / "latest" / "version=3").mkdir()  # a write that never ended
+    assert table.current().count() == 3
+
+
+def test_feed_outputs_can_be_read_back(spark, small_dir, tmp_path):
+    rows = jobs.feed_tap(spark, small_dir, f"{tmp_path}/tap")
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/tap/lines").collect()]
+    assert sorted(lines) == sorted(r.line for r in rows.collect())
+    assert spark.read.parquet(f"{tmp_path}/tap/count").first().records == len(lines)
+    board = jobs.symbol_board(spark, small_dir, f"{tmp_path}/board")
+    unlisted = {r.key for r in spark.read.parquet(f"{tmp_path}/board/unlisted").collect()}
+    keys = {r.key for r in batch.latest_by_key(spark, small_dir).where(F.col("feed").isin(*SYMBOL_FEEDS)).collect()}
+    assert unlisted == keys - {r.symbol for r in board.collect()}
+    out = streams.land_feed(spark, small_dir)
+    assert sorted(r.value for r in spark.read.text(f"{out}/lines").collect()) == sorted(lines)
+    assert {r.key for r in spark.read.parquet(f"{out}/unlisted").collect()} == unlisted
+    assert _same(streams.feed_landing_stream(spark, small_dir), batch.feed_table(spark, small_dir))

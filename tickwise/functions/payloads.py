@@ -24,16 +24,10 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def with_payload(log: DataFrame) -> DataFrame:
-    """``log`` with a struct ``_p`` that describes the JSON shape of the trade payload in ``value``.
+def with_fields(log: DataFrame) -> DataFrame:
+    """``log`` with the payload's ``_fields`` as VARIANTs by name; null unless ``value`` is one JSON object and nothing else.
 
-    Fields: ``parsed`` (a JSON object and nothing else), ``code`` (symbol when a
-    JSON string), ``volume`` (integer literal in 32-bit range; 0 when missing),
-    ``price`` (JSON number as double, bare NaN/Infinity included; 0 when
-    missing), ``volume_ok`` / ``price_ok`` (absent, or of an acceptable JSON
-    type), ``price_non_finite_text`` (a quoted NaN/Infinity), ``extra_fields``,
-    ``price_decimal`` (price rounded half-up to two decimals; null if it has more
-    than 16 digits before the point).
+    ``_bare`` tells that the price is a bare NaN or Infinity, which is read as a text.
 
     Each step is a column of its own.  Spark keeps costly columns that are used
     more than once apart, so a payload is parsed once.
@@ -46,20 +40,24 @@ def with_payload(log: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), "_text", F.lit(","), F.col("_mark").cast("string"), F.lit("]"))
     whole = F.try_variant_get("_list", "$[1]", "bigint") == F.col("_mark")
     fields = F.when(whole, F.try_variant_get("_list", "$[0]", "map<string,variant>"))
-    steps = [
-        {"_bare": bare},
-        {"_text": text},
-        {"_mark": F.xxhash64("_text")},
-        {"_list": F.try_parse_json(listed)},
-        {"_fields": fields},
-        {f"_{name}": F.try_element_at("_fields", F.lit(name)) for name in TRADE_FIELDS},
-        {f"_{name}_type": F.schema_of_variant(f"_{name}") for name in TRADE_FIELDS},
-        {"_p": _described()},
-    ]
-    described = log
-    for step in steps:
-        described = described.withColumns(step)
-    return described.select(*log.columns, "_p")
+    parsed = log.withColumn("_bare", bare).withColumn("_text", text).withColumn("_mark", F.xxhash64("_text"))
+    return parsed.withColumn("_list", F.try_parse_json(listed)).withColumn("_fields", fields).select(*log.columns, "_bare", "_fields")
+
+
+def with_payload(log: DataFrame) -> DataFrame:
+    """``log`` with a struct ``_p`` that describes the JSON shape of the trade payload in ``value``.
+
+    Fields: ``parsed`` (a JSON object and nothing else), ``code`` (symbol when a
+    JSON string), ``volume`` (integer literal in 32-bit range; 0 when missing),
+    ``price`` (JSON number as double, bare NaN/Infinity included; 0 when
+    missing), ``volume_ok`` / ``price_ok`` (absent, or of an acceptable JSON
+    type), ``price_non_finite_text`` (a quoted NaN/Infinity), ``extra_fields``,
+    ``price_decimal`` (price rounded half-up to two decimals; null if it has more
+    than 16 digits before the point).
+    """
+    values = {f"_{name}": F.try_element_at("_fields", F.lit(name)) for name in TRADE_FIELDS}
+    types = {f"_{name}_type": F.schema_of_variant(f"_{name}") for name in TRADE_FIELDS}
+    return with_fields(log).withColumns(values).withColumns(types).withColumn("_p", _described()).select(*log.columns, "_p")
 
 
 def _described() -> Column:

@@ -10,16 +10,18 @@ under the cluster's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.codecs import encode_float64_be, utf8
-from tickwise.operators import changelogs, dimensions, feeds, indexes, submissions, throttle, trades
+from tickwise.operators import boards, changelogs, dimensions, indexes, recovery, submissions, throttle, trades
 from tickwise.plans import inputs, landing
 from tickwise.schemas import (
     INDEX_FEED,
 )
 from tickwise.session import materialize, new_run_dir
+from tickwise.sources.logs import write_kafka
+from tickwise.sources.upserts import LatestValues
 
 FEED_COLUMNS = ["feed", "key", "topic", "partition", "offset", "timestamp", "value"]
 
@@ -94,6 +96,48 @@ def index_job(
     return publish(index_updates(spark, data_dir, valid, limit_seconds), out, value="level")
 
 
+def broker_publish_job(
+    spark: SparkSession, data_dir: str, servers: str | None = None, out_dir: str | None = None,
+    limit_seconds: float = throttle.DEFAULT_LIMIT_SECONDS,
+) -> DataFrame:
+    """Compute all six metric feeds and publish them to the broker at ``servers``, or else as logs under ``feeds``.
+
+    Invalid trades and share records go to quarantines and rejected index
+    definitions to a report, all in ``out_dir``.  Returns the published records.
+    """
+    out = out_dir or new_run_dir(spark, "broker-publish")
+    valid, counts = landing.land_trades(spark, data_dir, out), landing.land_shares(spark, data_dir, out)
+    report = dimensions.index_definition_report(inputs.index_defs(spark, data_dir), inputs.instruments(spark, data_dir))
+    report.write.parquet(f"{out}/index_definitions")
+    levels = index_updates(spark, data_dir, valid, limit_seconds).withColumnRenamed("level", "value")
+    updates = aggregator_updates(valid, counts).unionByName(levels, allowMissingColumns=True)
+    records = updates.select(
+        F.col("feed").alias("topic"), utf8("key").alias("key"), encode_float64_be("value").alias("value"),
+        F.col("value").alias("metric"), "timestamp", F.col("topic").alias("src_topic"), F.col("partition").alias("src_partition"),
+        F.col("offset").alias("src_offset"), "released_symbol",
+    )
+    records.write.parquet(f"{out}/records")
+    written = spark.read.schema(records.schema).parquet(f"{out}/records")
+    order = ["timestamp", "src_topic", "src_partition", "src_offset"]
+    if servers:
+        write_kafka(written, servers, order)
+    else:
+        write_log(written, f"{out}/feeds", sort_cols=order)
+    return written
+
+
+def quarantine_recovery_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read rejected trades again by looser rules: write the ``recovered`` ones, and the rest with their reasons."""
+    out = out_dir or new_run_dir(spark, "quarantine-recovery")
+    instruments = inputs.instruments(spark, data_dir)
+    rejected = trades.quarantine(inputs.classified(spark, data_dir))
+    reread = materialize(recovery.read_again(rejected, instruments))
+    recovered = recovery.recovered_trades(reread)
+    recovered.write.parquet(f"{out}/recovered")
+    reread.where("symbol is null").select(rejected.columns).write.parquet(f"{out}/trade_quarantine")
+    return recovered
+
+
 def receiver_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The trade receiver: forward each distinct valid request to its company's log and answer it.
 
@@ -154,34 +198,32 @@ def request_roundtrip_job(
 DEFAULT_CUTOFF = "2026-03-04 12:45:00"
 
 
-def merge_latest(stored: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Merge new feed records into a latest-value table by (feed, key).
-
-    A key whose last new record is a delete is removed, a new key is inserted,
-    a changed key takes its last new record, and keys with no new record keep
-    their stored row as it was.  ``new_records`` has the landed feed columns.
-    """
-    last_new = new_records.groupBy("feed", "key").agg(
-        F.max_by(
-            F.struct(F.col("value").isNull().alias("_del"), "value", "timestamp", "partition", "offset"),
-            F.struct("timestamp", "partition", "offset"),
-        ).alias("_new")
-    )
-    merged = stored.join(last_new, ["feed", "key"], "full_outer")
-    keep_new = F.col("_new").isNotNull()
-    return merged.where(~keep_new | ~F.col("_new._del")).select(
-        "feed",
-        "key",
-        F.when(keep_new, F.col("_new.value")).otherwise(F.col("value")).alias("value"),
-        F.when(keep_new, F.col("_new.timestamp")).otherwise(F.col("timestamp")).alias("timestamp"),
-        F.when(keep_new, F.col("_new.partition")).otherwise(F.col("partition")).alias("partition"),
-        F.when(keep_new, F.col("_new.offset")).otherwise(F.col("offset")).alias("offset"),
-    )
-
-
-def feed_snapshot_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the latest-value table from records before ``cutoff``, then merge the rest."""
+def feed_snapshot_upsert(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None
+) -> DataFrame:
+    """Build the stored latest-value table from records before ``cutoff``, then merge the rest into it."""
+    table = LatestValues(spark, out_dir or new_run_dir(spark, "feed-snapshot"))
     feed = inputs.feed(spark, data_dir)
     before = F.col("timestamp") < F.to_timestamp(F.lit(cutoff))
-    stored = feeds.latest_by_key(feed.where(before))
-    return merge_latest(stored, feed.where(~before))
+    table.merge(feed.where(before), 0)
+    table.merge(feed.where(~before), 1)
+    return table.current()
+
+
+def feed_tap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Print the worth feeds: one line per record to text files in ``lines``, with their number in ``count``."""
+    out = out_dir or new_run_dir(spark, "feed-tap")
+    passed = Observation("passed")
+    tapped = boards.feed_tap(inputs.feed(spark, data_dir))
+    tapped.observe(passed, F.count(F.lit(1)).alias("records")).write.parquet(f"{out}/records")
+    spark.createDataFrame([(passed.get["records"],)], "records bigint").write.parquet(f"{out}/count")
+    written = spark.read.schema(tapped.schema).parquet(f"{out}/records")
+    written.select("line").write.text(f"{out}/lines")
+    return written
+
+
+def symbol_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-instrument board from the metric logs; keys that aren't listed tickers are reported in ``unlisted``."""
+    board, unlisted = boards.symbol_board(inputs.feed(spark, data_dir), inputs.instruments(spark, data_dir))
+    unlisted.write.parquet(f"{out_dir or new_run_dir(spark, 'symbol-board')}/unlisted")
+    return board

@@ -58,6 +58,16 @@ def read_kafka_stream(spark: SparkSession, servers: str, topics: str, starting:
     )
 
 
+def write_kafka(records: DataFrame, servers: str, order: list[str]) -> None:
+    """Publish ``topic``, ``key`` and ``value`` to a broker, each key's records in ``order``.
+
+    A broker keeps the order in which a producer sends, so all records of a
+    topic's key are sent by one task.  Needs the Kafka connector on the classpath.
+    """
+    dealt = records.repartition(F.xxhash64("topic", "key")).sortWithinPartitions("topic", "key", *order)
+    dealt.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record position; identical redelivered copies collapse.
 

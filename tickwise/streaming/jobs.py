@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import boards, feeds, shares, submissions, trades
 from tickwise.plans import inputs
-from tickwise.schemas import LOG, RECORD_ID
-from tickwise.sources.logs import distinct_records, read_log_stream
+from tickwise.schemas import RECORD_ID
+from tickwise.sources.logs import read_log_stream
 from tickwise.sources.tables import table_path
-from tickwise.streaming import market
+from tickwise.sources.upserts import LatestValues
+from tickwise.streaming import market, replies
 from tickwise.streaming.runner import (
     BATCH,
     job_dir,
@@ -37,10 +38,9 @@ CLEAN_TRADES = (
 )
 SHARES = "topic string, partition int, offset bigint, timestamp timestamp, symbol string, shares int"
 FEED = "feed string, partition int, offset bigint, timestamp timestamp, key string, value double"
-LATEST = "feed string, key string, value double, timestamp timestamp, partition int, offset bigint"
+BOARD = "symbol string, listing_order bigint, worth string, max_price string, min_price string, market_cap string"
 TAP = "feed string, partition int, offset bigint, line string"
 TOTALS = "symbol string, worth decimal(38,2), high decimal(18,2), low decimal(18,2)"
-LOG_DDL = LOG.simpleString()[len("struct<"):-1].replace(":", " ")
 REPLIES = (
     "src_partition int, src_offset bigint, topic string, key binary, body string, "
     "headers array<struct<key:string,value:binary>>"
@@ -107,19 +107,6 @@ def share_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(read_sink(spark, f"{land_shares(spark, data_dir)}/shares", SHARES))
 
 
-def land_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A log landed as it is, each record position once, read back as a table."""
-    job = _name(f"{table}_raw", data_dir)
-    out = job_dir(spark, job)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = without_landed(batch, [f"{out}/records"], batch_id)
-        write_batch(distinct_records(new), f"{out}/records", batch_id)
-
-    run_available(read_log_stream(spark, table_path(data_dir, table)), job, handle)
-    return _drop_batch(read_sink(spark, f"{out}/records", LOG_DDL))
-
-
 def stream_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-cap updates over the trade and share logs, read together as one stream."""
     return market.market_caps(spark, market.follow_market(spark, data_dir, _name("market", data_dir)))
@@ -142,52 +129,51 @@ def stream_index_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests matched to their first reply within the timeout, over the streamed
-    trade and reply logs."""
-    return submissions.match_replies(land_raw(spark, data_dir, "trade_log"), land_raw(spark, data_dir, "reply_log"))
+    """Requests matched to their first reply within the timeout, as both logs stream in."""
+    return replies.follow_replies(spark, data_dir, _name("match_replies", data_dir))
 
 
-def land_feed(spark: SparkSession, data_dir: str) -> str:
-    """Land the metric logs as one typed feed table plus quarantine, and per-batch
-    latest records and printed lines; return the job folder."""
+def land_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> str:
+    """Follow the metric logs; return the job folder.
+
+    ``feed`` is the typed table, with a folder per feed, and ``quarantine`` its
+    rejected records.  ``latest`` is a table of latest values into which each
+    batch is merged, ``boards`` has the per-instrument board after each batch and
+    ``unlisted`` the keys left out of it.  The worth feeds' printed lines go to
+    ``tap`` with their positions and to text files in ``lines``.
+    """
     job = _name("feed_landing", data_dir)
     out = job_dir(spark, job)
+    latest = LatestValues(spark, f"{out}/latest")
+    instruments = inputs.instruments(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingested = feeds.ingest_feed(unseen(batch, out, batch_id)).persist()
         table = feeds.feed_table(ingested)
-        write_batch(table, f"{out}/feed", batch_id)
+        write_batch(table, f"{out}/feed", batch_id, by=("feed",))
         write_batch(feeds.feed_quarantine(ingested), f"{out}/quarantine", batch_id)
-        # The batch's last record per key, deletes included; merging batches
-        # by log order then gives the latest value whatever the arrival order.
-        last = table.groupBy("feed", "key").agg(
-            F.max_by(F.struct("value", "timestamp", "partition", "offset"), F.struct("timestamp", "partition", "offset"))
-            .alias("_r")
-        )
-        write_batch(last.select("feed", "key", "_r.value", "_r.timestamp", "_r.partition", "_r.offset"),
-                    f"{out}/last", batch_id)
-        write_batch(boards.feed_tap(table).select("feed", "partition", "offset", "line"), f"{out}/tap", batch_id)
+        latest.merge(table, batch_id)
+        board, unlisted = boards.symbol_board(latest.current(), instruments)
+        write_batch(board, f"{out}/boards", batch_id)
+        write_batch(unlisted, f"{out}/unlisted", batch_id)
+        tap = boards.feed_tap(table).select("feed", "partition", "offset", "line")
+        write_batch(tap, f"{out}/tap", batch_id)
+        tap.select("line").write.mode("overwrite").text(f"{out}/lines/{BATCH}={batch_id}")
         ingested.unpersist()
 
-    run_available(read_log_stream(spark, table_path(data_dir, "feed_log")), job, handle)
+    run_available(read_log_stream(spark, table_path(data_dir, "feed_log"), files_per_batch), job, handle)
     return out
 
 
 def feed_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed table landed from the metric logs read as a stream."""
     out = land_feed(spark, data_dir)
-    return _drop_batch(read_sink(spark, f"{out}/feed", FEED))
-
-
-def _latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = land_feed(spark, data_dir)
-    last = _drop_batch(read_sink(spark, f"{out}/last", LATEST))
-    return last.select("feed", "partition", "offset", "timestamp", "key", "value")
+    return read_sink(spark, f"{out}/feed", FEED).select("feed", "partition", "offset", "timestamp", "key", "value")
 
 
 def stream_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value per feed and key after the metric stream, deletes applied."""
-    return feeds.latest_by_key(_latest_rows(spark, data_dir))
+    return LatestValues(spark, f"{land_feed(spark, data_dir)}/latest").current()
 
 
 def worth_tap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,13 +184,12 @@ def worth_tap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index board kept from the streamed index feed."""
-    return boards.index_board(_latest_rows(spark, data_dir))
+    return boards.index_board(stream_latest_by_key(spark, data_dir))
 
 
 def board_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-instrument board kept from the streamed metric logs."""
-    board, _ = boards.symbol_board(_latest_rows(spark, data_dir), inputs.instruments(spark, data_dir))
-    return board
+    """The per-instrument board as the last batch of the metric logs left it."""
+    return market.latest_table(spark, f"{land_feed(spark, data_dir)}/boards", BOARD)
 
 
 def totals_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame:

@@ -43,9 +43,9 @@ def reset(spark: SparkSession, name: str) -> None:
     spark.range(1).coalesce(1).write.mode("append").parquet(f"{job_dir(spark, name)}/resets")
 
 
-def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``sink/batch_id=N``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, sink: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows to ``sink/batch_id=N``, in folders ``by`` their values, replacing an earlier attempt."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{sink}/{BATCH}={batch_id}")
 
 
 def without_landed(batch: DataFrame, sinks: list[str], batch_id: int) -> DataFrame:
@@ -81,10 +81,11 @@ def run_available(
     name: str,
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-) -> None:
+) -> str | None:
     """Process all available input of ``stream`` with ``handle`` and stop.
 
-    ``handle(batch_df, batch_id)`` must be idempotent per batch id.
+    ``handle(batch_df, batch_id)`` must be idempotent per batch id.  Returns the
+    newest event time of the run, if the stream has one.
     """
     spark = stream.sparkSession
     query = (
@@ -98,6 +99,7 @@ def run_available(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return max((p.eventTime["max"] for p in query.recentProgress if "max" in p.eventTime), default=None)
 
 
 def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
