@@ -36,7 +36,7 @@ from tickwise.llm.shingles import POWERS, U64, find_words, mix
 LENGTH = 400
 BLOCK = 1 << 16
 SORTED_CONTEXTS = 2_000
-SORTED_STRINGS = 200_000
+SORTED_SYMBOLS = 1 << 20
 PLACE = U64((1 << 20) - 1)
 BYTE_VALUES = np.random.default_rng(99).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -183,7 +183,7 @@ def repeated_strings(
 def sort_contexts(length: int, kind: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The repeated stretches of each context, as (key, content, start, end) from the context's first place.
 
-    Several groups are sorted at once, up to about ``SORTED_STRINGS`` strings.
+    Several groups are sorted at once, until their contexts hold ``SORTED_SYMBOLS`` bytes or codes.
     """
     held: list[pa.Table] = []
     size = 0
@@ -214,9 +214,8 @@ def sort_contexts(length: int, kind: str, batches: Iterator[pa.RecordBatch]) ->
 
     for _, table in groups(batches, 1 << 30):
         held.append(table)
-        symbols = pc.sum(pc.binary_length(table.column("data"))).as_py() // np.dtype(kind).itemsize
-        size += symbols - (length - 1) * table.num_rows
-        if size >= SORTED_STRINGS:
+        size += pc.sum(pc.binary_length(table.column("data"))).as_py() // np.dtype(kind).itemsize
+        if size >= SORTED_SYMBOLS:
             yield flush()
             held, size = [], 0
     if held:
