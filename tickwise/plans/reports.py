@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import dimensions, feeds, indexes, metrics, reports, shares, trades
+from tickwise.operators import dimensions, feeds, indexes, metrics, reports, series, shares, trades
 from tickwise.plans import batch, inputs
 from tickwise.schemas import (
     INDEX_FEED,
@@ -63,6 +63,18 @@ def reply_service(spark: SparkSession, data_dir: str, timeout_seconds: float = 6
     return reports.reply_service(batch.match_replies(spark, data_dir, timeout_seconds))
 
 
+def return_correlation(spark: SparkSession, data_dir: str, width: str = "1 hour") -> DataFrame:
+    """How the price returns of every two traded tickers move together."""
+    return series.return_correlation(inputs.valid(spark, data_dir), width)
+
+
+def cap_weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily history of every index, weighted by market cap and rebalanced each night."""
+    return series.cap_weighted_index(
+        inputs.valid(spark, data_dir), inputs.shares(spark, data_dir), batch.index_constituents(spark, data_dir)
+    )
+
+
 def log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of the four landed logs."""
     return reports.log_audit(
