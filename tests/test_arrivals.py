@@ -47,6 +47,25 @@ def test_updates_equal_a_walk(spark, small_dir, landed):
     assert got == expected
 
 
+def test_restated_bars_equal_a_walk(spark, small_dir, landed):
+    bars, published, expected = {}, {}, {}
+    rows = landed.orderBy("landing", "timestamp", "topic", "partition", "offset").collect()
+    for t in rows:
+        bar = (t.symbol, t.timestamp.replace(minute=0, second=0, microsecond=0))
+        bars.setdefault(bar, []).append(t)
+    for bar, trades in bars.items():
+        for n in sorted({t.landing for t in trades}):
+            seen = sorted((t for t in trades if t.landing <= n), key=lambda t: (t.timestamp, t.topic, t.partition, t.offset))
+            prices, volume = [t.price for t in seen], sum(t.volume for t in seen)
+            worth = float(sum(t.price * t.volume for t in seen))
+            measures = (prices[0], max(prices), min(prices), prices[-1], len(seen), volume, worth / volume if volume else None)
+            expected[n, *bar] = (*measures, published.get(bar))
+            published[bar] = n
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in arrivals.bar_restatement(spark, small_dir).collect()}
+    assert any(row[-1] is not None for row in expected.values())
+    assert got == expected
+
+
 def test_replay_repeats_the_total(spark, small_dir):
     runs = arrivals.replay(spark, small_dir).orderBy("run").collect()
     assert [r.mode for r in runs] == ["start", *["resume"] * 4, "replay"]

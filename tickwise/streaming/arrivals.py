@@ -28,6 +28,16 @@ UPDATES = (
     "running_worth double, high decimal(18,2), low decimal(18,2)"
 )
 
+_AT = "struct<timestamp:timestamp,topic:string,partition:int,offset:bigint,price:decimal(18,2)>"
+BARS = (
+    f"symbol string, bar_start timestamp, first {_AT}, last {_AT}, high decimal(18,2), low decimal(18,2), "
+    "trades bigint, volume bigint, worth decimal(38,2), landing int, replaces int, changed boolean"
+)
+CORRECTIONS = (
+    "landing int, symbol string, bar_start timestamp, open decimal(18,2), high decimal(18,2), low decimal(18,2), "
+    "close decimal(18,2), trades bigint, volume bigint, vwap double, replaces int"
+)
+
 
 def arrived(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> DataFrame:
     """The given landings as one stream, each record with the number of its landing."""
@@ -124,6 +134,44 @@ def symbol_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sink(spark, f"{out}/updates", UPDATES).drop(BATCH)
 
 
+def restate_bars(landed: DataFrame, out: str, batch_id: int, width: str) -> None:
+    """Merge a batch's trades into the table of current bars, and log every bar that they touch.
+
+    A bar keeps its first and last trade in log order, so a late trade can
+    change open and close without the earlier trades being read again.
+    Landings taken in by one batch are published together, under the last one's number.
+    """
+    spark = landed.sparkSession
+    trade, price = F.struct(*LOG_ORDER, "price"), F.col("price")
+    new = landed.select(
+        "symbol", F.window("timestamp", width).start.alias("bar_start"), trade.alias("first"), trade.alias("last"),
+        price.alias("high"), price.alias("low"), F.lit(1).cast("bigint").alias("trades"),
+        F.col("volume").cast("bigint").alias("volume"), worth_decimal().cast("decimal(38,2)").alias("worth"),
+        "landing", F.lit(None).cast("int").alias("replaces"), F.lit(True).alias("changed"),
+    )
+    if batch_id:
+        before = spark.read.schema(BARS).parquet(f"{out}/bars/{BATCH}={batch_id - 1}")
+        new = new.unionByName(before.withColumns({"replaces": F.col("landing"), "changed": F.lit(False)}))
+    bars = new.groupBy("symbol", "bar_start").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.sum("trades").alias("trades"), F.sum("volume").alias("volume"), F.sum("worth").cast("decimal(38,2)").alias("worth"),
+        F.max("landing").alias("landing"), F.max("replaces").alias("replaces"), F.bool_or("changed").alias("changed"),
+    )
+    write_batch(bars, f"{out}/bars", batch_id)
+    touched = spark.read.schema(BARS).parquet(f"{out}/bars/{BATCH}={batch_id}").where("changed")
+    corrections = touched.select(
+        "landing", "symbol", "bar_start", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
+        "trades", "volume", F.try_divide(F.col("worth").cast("double"), F.col("volume").cast("double")).alias("vwap"), "replaces",
+    )
+    write_batch(corrections, f"{out}/corrections", batch_id)
+
+
+def bar_restatement(spark: SparkSession, data_dir: str, width: str = "1 hour") -> DataFrame:
+    """Every new or corrected price bar, published after each landing."""
+    out = follow(spark, data_dir, _new_name("price_bars"), lambda landed, path, n: restate_bars(landed, path, n, width))
+    return read_sink(spark, f"{out}/corrections", CORRECTIONS).drop(BATCH)
+
+
 def replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total worth of a named stream: resumed after each landing, then replayed from the start.
 
