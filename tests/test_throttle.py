@@ -4,8 +4,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tickwise.operators import throttle
+from tickwise.operators import indexes, throttle
 from tickwise.plans import batch
 
 BASE = dt.datetime(2026, 3, 2, 9, 30)
@@ -83,3 +84,11 @@ def test_matches_sequential_walk(spark, data_root, broadcast):
     want = sequential_throttle(comps, 10_000_000)
     assert set(zip(got.index_name, got.topic, got.partition, got.offset, got.released_symbol)) == want
     assert len(got) == len(want)
+
+
+def test_the_log_is_never_broadcast(spark):
+    """Spark broadcasts the side that looks smaller, and a compressed log may look tiny."""
+    trades = _trades(spark, [(0, 0, 0, "A")]).withColumn("price", F.lit(1).cast("decimal(18,2)"))
+    members = spark.createDataFrame([("i", f"S{n}", 1) for n in range(500)], "index_name string, symbol string, weight int")
+    plan = indexes.index_components(trades, members)._jdf.queryExecution().sparkPlan().toString()
+    assert "Inner, BuildRight" in plan and "BuildLeft" not in plan
