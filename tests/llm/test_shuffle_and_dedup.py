@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,3 +159,19 @@ def test_repeated_runs_of_words(make_docs, monkeypatch, limit):
     texts = ["".join(w + random.choice([" ", "\n", "  "]) for w in d) for d in docs]
     found = suffix_dedup.without_repeats(make_docs(list(enumerate(texts))), words=51).collect()
     assert {r.doc_id: r.text.split() for r in found} == dict(enumerate(expected))
+
+
+def test_crowded_regions_lose_no_link(spark, monkeypatch):
+    """A chain of sets, each similar to the next two only, in a region far larger than one block."""
+    monkeypatch.setattr(near_dedup, "REGION_SETS", 4)
+    forest = near_dedup.Forest(85)
+    step = len(forest.multipliers) // 8
+    sketches = [bytes(1 + (i - at // step - 1) // 8 for at in range(8 * step)) for i in range(8, 24)]
+    table = pa.table({"region": [7] * 16, "id": range(16), "sketch": sketches})
+    edges = [pair for batch in near_dedup.tie_families(forest, table.to_batches()) for pair in zip(*batch.to_pydict().values(), strict=True)]
+    assert {a for a, _ in edges} | {b for _, b in edges} == set(range(16)) and len(edges) == 15
+
+    sets = spark.createDataFrame([(i, [7], s) for i, s in enumerate(sketches)], "id long, labels array<long>, sketch binary")
+    together = near_dedup.regions(sets).groupBy("region").agg(F.collect_list("id").alias("ids")).collect()
+    assert {(a, b) for row in together for a in row.ids for b in row.ids} == {(a, b) for a in range(16) for b in range(16)}
+    assert len(together) > 1
