@@ -5,6 +5,7 @@ import struct
 from pyspark.sql import functions as F
 
 from tickwise.plans import batch, jobs, landing
+from tickwise.session import materialize
 
 
 def same(a, b):
@@ -45,3 +46,11 @@ def test_receiver_forwards_answers_and_quarantines(spark, small_dir, tmp_path):
     assert replies.count() == spark.read.parquet(f"{out}/replies").count() > 0
     assert same(spark.read.parquet(f"{out}/forwarded").drop("key"), batch.route_trades(spark, small_dir).drop("key"))
     assert "reject_reason" in spark.read.parquet(f"{out}/request_quarantine").columns
+
+
+def test_stored_rows_are_files(spark):
+    """A table that is used again is read from compressed files and keeps its values."""
+    rows = spark.createDataFrame([(1, None), (2, (None,)), (3, (4,))], "id int, state struct<shares:int>")
+    stored = materialize(rows)
+    assert stored.inputFiles() and all(path.endswith(".parquet") for path in stored.inputFiles())
+    assert stored.orderBy("id").collect() == rows.orderBy("id").collect()

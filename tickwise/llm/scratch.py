@@ -1,29 +1,5 @@
 """Tables that cut lineage: written once to the shared folder, then read back."""
 
-from __future__ import annotations
+from tickwise.session import materialize as stored
 
-from pyspark.sql import DataFrame
-
-from tickwise.session import new_run_dir
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the cluster's shared folder and read it back.
-
-    Later steps then start from files that every executor can reach, so losing
-    an executor repeats one step at most, and a table that is used twice is
-    computed once.  The folder is new for each call and stays with the
-    session's other checkpoints.  The shuffle files behind the table go as soon
-    as it is written, instead of whenever memory is next collected.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
