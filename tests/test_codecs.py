@@ -23,6 +23,12 @@ def test_float64_round_trip_matches_ieee(spark):
         assert r.y == r.x and math.copysign(1, r.y) == math.copysign(1, r.x)
 
 
+def test_float64_encoder_is_small_enough_for_the_jvm_to_compile(spark):
+    encoded = spark.range(3).select((F.col("id") * 0.5).alias("x")).select(encode_float64_be("x").alias("b"))
+    code = encoded._jdf.queryExecution().debug().codegenToSeq()
+    assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
+
+
 def test_float64_decode_nan_and_wrong_width(spark):
     raw = [struct.pack(">d", float("nan")), b"\x00\x00\x00\x01", b"", None]
     rows = spark.createDataFrame([(b,) for b in raw], "b binary").select(decode_float64_be("b").alias("y")).collect()
