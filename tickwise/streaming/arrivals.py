@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tickwise.operators.ordering import Scan, prefix_scan
 from tickwise.operators.trades import worth_decimal
 from tickwise.plans import inputs
-from tickwise.plans.jobs import feed_records, write_log
 from tickwise.schemas import LOG, LOG_ORDER, MAX_PRICE_FEED, MIN_PRICE_FEED, RECORD_ID, WORTH_FEED
 from tickwise.streaming.jobs import CLEAN_TRADES, add_to_totals, land_trade_batch, totals_before
+from tickwise.streaming.market import write_feeds
 from tickwise.streaming.runner import BATCH, job_dir, progress_name, read_sink, reset, run_available, write_batch
 
 LANDINGS = ("trade_log", "trade_arrivals_1", "trade_arrivals_2", "trade_arrivals_3", "trade_arrivals_4")
@@ -123,8 +123,8 @@ def update_symbols(landed: DataFrame, out: str, batch_id: int) -> None:
         F.lit(MAX_PRICE_FEED), F.col("high").cast("double"),
         F.lit(MIN_PRICE_FEED), F.col("low").cast("double"),
     )
-    feeds = written.select(F.explode(values).alias("feed", "value"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp")
-    write_log(feed_records(feeds), f"{out}/feeds/{BATCH}={batch_id}", mode="overwrite")
+    columns = [F.explode(values).alias("feed", "value"), F.col("symbol").alias("key"), *RECORD_ID, "timestamp"]
+    write_feeds(written, lambda rows: rows.select(*columns), f"{out}/feeds/{BATCH}={batch_id}")
     add_to_totals(landed, out, batch_id)
 
 
