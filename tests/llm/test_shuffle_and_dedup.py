@@ -175,3 +175,10 @@ def test_crowded_regions_lose_no_link(spark, monkeypatch):
     together = near_dedup.regions(sets).groupBy("region").agg(F.collect_list("id").alias("ids")).collect()
     assert {(a, b) for row in together for a in row.ids for b in row.ids} == {(a, b) for a in range(16) for b in range(16)}
     assert len(together) > 1
+
+
+def test_texts_of_families_are_joined_alike_at_every_size(spark):
+    texts = spark.createDataFrame([(1, b"a b"), (2, b"a b c")], "id long, text binary")
+    families = spark.createDataFrame([(1, 1), (2, 1)], "node long, root long")
+    plan = near_dedup.compare_families(texts, families, 85)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[node#\d+L\], \[id#\d+L\]", plan)
