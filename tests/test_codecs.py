@@ -1,10 +1,12 @@
 import math
 import struct
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.functions.codecs import decode_float64_be, decode_int32_be, encode_float64_be, encode_int32_be
+from tickwise.functions.payloads import with_fields, with_payload
 from tickwise.functions.text import destination_name, two_decimals
 
 DOUBLES = [0.0, -0.0, 1.0, -1.5, 230.0, 106.97, 0.1, 1e-310, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308,
@@ -57,3 +59,25 @@ def test_destination_name_replaces_each_character(spark):
     names = ["Acme Corp.", "Müller & Söhne", "a_b-c.d"]
     got = [r.d for r in spark.createDataFrame([(n,) for n in names], "n string").select(destination_name("n").alias("d")).collect()]
     assert got == ["Acme_Corp.", "M_ller___S_hne", "a_b-c.d"]
+
+
+def test_plain_payloads_are_described_like_other_json_without_being_parsed(spark):
+    trades = [("SUE", "90", "853.56"), ("", "0", "0"), ("A b", "999999999", "1.005"), ("X", "7", "999999999999.999999999")]
+    plain = [f'{{"symbol":"{code}","volume":{volume},"price":{price}}}' for code, volume, price in trades]
+    turned = [f'{{"price":{price},"volume":{volume},"symbol":"{code}"}}' for code, volume, price in trades]
+    log = spark.createDataFrame([(i, a.encode(), b.encode()) for i, (a, b) in enumerate(zip(plain, turned))], "id int, value binary, other binary")
+    described = {r.id: r._p for r in with_payload(log).collect()}
+    assert described == {r.id: r._p for r in with_payload(log.withColumn("value", F.col("other"))).collect()}
+    assert described[2].price_decimal == Decimal("1.01") and described[2].code == "A b"
+    assert with_fields(log, F.lit(None).cast("binary")).where("_fields is not null").count() == 0
+
+
+def test_nearly_plain_payloads_keep_their_verdict(spark):
+    # Made up for the test: payloads that differ from the plain form in one place.
+    texts = ['{"symbol":"A","volume":01,"price":1}', '{"symbol":"A","volume":1,"price":1}x', '{"symbol":"A","volume":1,"price":"1"}',
+             '{"symbol":"A","volume":1.5,"price":1}', '{"symbol":"\\u0041","volume":1,"price":1}\n']
+    log = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "id int, value binary")
+    p = {r.id: r._p for r in with_payload(log).collect()}
+    assert p[0] is None and p[1] is None
+    assert not p[2].price_ok and not p[3].volume_ok
+    assert p[4].code == "A" and p[4].volume_ok and p[4].price_ok
