@@ -25,6 +25,11 @@ def landed(spark, small_dir):
     return clean_trades(classify_trades(rows, inputs.instruments(spark, small_dir), ("landing",)), ("landing",)).cache()
 
 
+def test_no_empty_text_is_cast_to_a_landing(spark, small_dir):
+    plan = arrivals.arrived(spark, small_dir, arrivals.LANDINGS)._jdf.queryExecution().analyzed().toString()
+    assert "nullif(regexp_extract(" in plan
+
+
 def test_landing_equals_one_batch(spark, small_dir, landed):
     got = arrivals.trade_landing(spark, small_dir)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, landed.select(*got.columns).collect()))

@@ -42,7 +42,8 @@ CORRECTIONS = (
 def arrived(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> DataFrame:
     """The given landings as one stream, each record with the number of its landing."""
     path = f"{data_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"
-    number = F.regexp_extract("_metadata.file_path", r"/trade_arrivals_(\d+)\.parquet(/[^/]*)?$", 1)
+    # Casting an empty text raises and catches an error inside Spark, for every row of the trade log.
+    number = F.nullif(F.regexp_extract("_metadata.file_path", r"/trade_arrivals_(\d+)\.parquet(/[^/]*)?$", 1), F.lit(""))
     landing = F.coalesce(F.expr("try_cast(_number as int)"), F.lit(0)).alias("landing")
     stream = spark.readStream.schema(LOG).format("parquet").load(path)
     return stream.withColumn("_number", number).select(*LOG.names, landing)
