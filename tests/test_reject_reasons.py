@@ -60,6 +60,12 @@ def test_every_reason(spark, log):
         assert (row.reject_reason, row.price, row.volume, row.symbol) == expected, payload
 
 
+def test_copies_are_dropped_before_payloads_are_decoded(spark, log):
+    instruments = spark.createDataFrame([("ACM", "ACME", "Acme", 0)], "symbol string, code string, name string, listing_order long")
+    plan = classify_trades(log, instruments)._jdf.queryExecution().analyzed().toString()
+    assert plan.rindex("parse_json") < plan.index("Aggregate [offset")
+
+
 def test_parsed_flag(log):
     parsed = {r.offset: r.parsed for r in ingest_trades(log).collect()}
     assert len(parsed) == len(PAYLOADS)
